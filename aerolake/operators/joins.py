@@ -1,0 +1,21 @@
+"""Join helpers that broadcast a side only behind a proven size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Catalog tables (airlines, migratory categories) are fixed-size; this bound is
+# far above them and far below what an executor holds comfortably.
+SMALL_SIDE_ROWS = 100_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows; reads no more than that."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_SIDE_ROWS) -> DataFrame:
+    """Broadcast ``df`` when its row count is proven small, else leave the choice
+    of join strategy (sort-merge, or AQE's runtime broadcast) to the planner."""
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
