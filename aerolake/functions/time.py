@@ -23,7 +23,7 @@ def parse_timestamp(c) -> Column:
     Null, empty or blank text, and text in any other form, give null. The offset
     in the text fixes the instant, so the session time zone plays no part.
     """
-    text = F.trim(_col(c))
+    text = _col(c)
     return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in ISO_FORMS])
 
 
