@@ -195,3 +195,21 @@ def load_lake_tables(spark: SparkSession, files: Mapping[str, str],
             raise LoadError(f"load of {table.qualified} failed: {exc}") from exc
         counts.append((table.qualified, int(obs.get["filas"])))
     return spark.createDataFrame(sorted(counts), "tabla string, filas bigint")
+
+
+# DuckDB statements of what the round trips must return, as independent checks.
+WRITE_CSV_SNAPSHOT_SQL = """
+SELECT id, num_vuelo, hora_programada, hora_real, estado, tipo, origen, destino,
+       placa_aeronave, ruc_aerolinea
+FROM vuelo
+"""
+
+WRITE_DOCUMENTS_JSONL_SQL = """
+SELECT _id, id, gravedad, descripcion, tipo_incidencia, fecha_reporte, fecha_cierre,
+       afecta_recursos, retrasa_vuelos
+FROM incidencias
+"""
+
+READ_DOCUMENT_COLLECTION_SQL = """
+SELECT id, nombre_tecnico_locacion, tipo, manga, radar FROM recursos
+"""
