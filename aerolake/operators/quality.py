@@ -187,21 +187,46 @@ def table_row_counts(tables: Mapping[str, DataFrame], labels: Mapping[str, str])
     return _union(frames).orderBy("tabla")
 
 
+def value_violations(tables: Mapping[str, DataFrame],
+                     declared: Mapping[str, schemas.Table]) -> DataFrame:
+    """Missing required values and type breaches from one pass over each table:
+    ``tabla, regla, columna, filas`` (non-zero only; regla 'nulo' or a type rule).
+
+    Both audits read every column of a table; counting them in the same
+    aggregate scans each table once instead of twice.
+    """
+    frames = []
+    for name, table in declared.items():
+        df = tables[name]
+        checks = [(c.name, "nulo", _missing(df, c.name)) for c in table.columns
+                  if not c.nullable]
+        for column in table.columns:
+            checks += [(column.name, rule, pred) for rule, pred in _type_rules(df, column)]
+        if not checks:
+            continue
+        aliases = [f"_c{i}" for i in range(len(checks))]
+        counts = df.agg(*[F.count_if(p).alias(a) for (_, _, p), a in zip(checks, aliases)])
+        labels = F.array(*[F.struct(F.lit(rule).alias("regla"), F.lit(col).alias("columna"),
+                                    F.col(a).cast("long").alias("filas"))
+                           for (col, rule, _), a in zip(checks, aliases)])
+        frames.append(counts.select(F.explode(labels).alias("_v"))
+                      .select(F.lit(name).alias("tabla"), "_v.regla", "_v.columna", "_v.filas"))
+    return _union(frames).where(F.col("filas") > 0)
+
+
 def quality_report(duplicates: DataFrame, keys: Mapping[str, Sequence[str]],
-                   nulls: DataFrame, types: DataFrame, orphans: DataFrame) -> DataFrame:
+                   values: DataFrame, orphans: DataFrame) -> DataFrame:
     """All breaches in one table: ``tabla, regla, columna, filas`` (non-zero only).
 
-    Duplicate keys count the rows whose key value occurs more than once.
+    ``values`` comes from ``value_violations``. Duplicate keys count the rows
+    whose key value occurs more than once.
     """
     key_names = F.create_map(*[x for name, key in keys.items()
                                for x in (F.lit(name), F.lit(",".join(key)))])
     dup = (duplicates.groupBy("tabla").agg(F.sum("veces").cast("long").alias("filas"))
            .select("tabla", F.lit("clave_duplicada").alias("regla"),
                    key_names[F.col("tabla")].alias("columna"), "filas"))
-    nul = nulls.select("tabla", F.lit("nulo").alias("regla"), "columna",
-                       F.col("nulos").alias("filas"))
-    typ = types.select("tabla", "regla", "columna", F.col("violaciones").alias("filas"))
     orp = (orphans.where(F.col("huerfanos") > 0)
            .select("tabla", F.lit("huerfano").alias("regla"), "columna",
                    F.col("huerfanos").alias("filas")))
-    return _union([dup, nul, typ, orp]).where(F.col("filas") > 0)
+    return _union([dup, values, orp]).where(F.col("filas") > 0)

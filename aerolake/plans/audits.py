@@ -46,8 +46,7 @@ def lake_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Every constraint breach of the lake in one table."""
     return quality.quality_report(
         quality.duplicate_keys(tables, KEYS), KEYS,
-        quality.null_violations(tables, REQUIRED),
-        quality.type_violations(tables, DECLARED),
+        quality.value_violations(tables, DECLARED),
         quality.orphan_references(tables, schemas.REFERENCES))
 
 
