@@ -168,12 +168,19 @@ def orphan_rows(child: DataFrame, column: str, parent: DataFrame,
 
 def orphan_references(tables: Mapping[str, DataFrame],
                       references: Sequence[tuple[str, str, str, str]]) -> DataFrame:
-    """Orphan counts per reference, zeros included: ``tabla, columna, padre, huerfanos``."""
+    """Orphan counts per reference, zeros included: ``tabla, columna, padre, huerfanos``.
+
+    Child values are counted per distinct value before the anti join, so a
+    value shared by a large share of the rows (a frequent traveller, a large
+    airline) is collapsed map-side instead of skewing the join.
+    """
     frames = []
     for child, column, parent, parent_column in references:
-        orphans = orphan_rows(tables[child].select(column), column,
-                              tables[parent], parent_column)
-        frames.append(orphans.agg(F.count(F.lit(1)).alias("huerfanos"))
+        values = (tables[child].where(F.col(column).isNotNull())
+                  .groupBy(column).agg(F.count(F.lit(1)).alias("_n")))
+        orphans = orphan_rows(values, column, tables[parent], parent_column)
+        frames.append(orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long")
+                                  .alias("huerfanos"))
                       .select(F.lit(child).alias("tabla"), F.lit(column).alias("columna"),
                               F.lit(parent).alias("padre"), "huerfanos"))
     return _union(frames)
