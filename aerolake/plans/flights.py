@@ -1,5 +1,5 @@
-"""Flight reports: classification, peak-hour delays, delay distribution and
-approximate delay percentiles.
+"""Flight reports: classification, peak-hour delays, delay distribution,
+approximate delay percentiles and delays by route.
 
 All of them read ``vuelo`` once. Aggregations run as partial (map-side) plus
 final hash aggregates keyed by a handful of labels, so the shuffle carries one
@@ -205,3 +205,47 @@ SELECT grupo, categoria, vuelos, m AS retraso_promedio_min, s AS desv_estandar_m
        p50, p90, p99
 FROM levels ORDER BY grupo, retraso_promedio_min DESC NULLS LAST, categoria LIMIT 100
 """
+
+
+def delay_by_route(vuelo: DataFrame, min_flights: int = 1) -> DataFrame:
+    """Delay statistics per route (origin, destination) and flight type.
+
+    Counts every flight that is not cancelled; mean and p90 cover flights with an
+    actual time; a flight is delayed as in the peak-hour report. Routes with
+    fewer than ``min_flights`` flights are left out. Ordered by delayed share,
+    then route.
+    """
+    hp, hr = F.col("hora_programada"), F.col("hora_real")
+    f = vuelo.where(not_cancelled()).select(
+        "origen", "destino", "tipo", minutes_between(hp, hr).alias("retraso"),
+        is_delayed("estado", hp, hr).alias("retrasado"))
+    out = (f.groupBy("origen", "destino", "tipo")
+           .agg(F.count(F.lit(1)).alias("vuelos"),
+                F.sum("retrasado").cast("long").alias("vuelos_retrasados"),
+                F.avg("retraso").alias("_m"), F.percentile("retraso", 0.9).alias("_p"))
+           .where(F.col("vuelos") >= min_flights)
+           .select("origen", "destino", "tipo", "vuelos", "vuelos_retrasados",
+                   percent_of("vuelos_retrasados", "vuelos").alias("pct_retrasados"),
+                   F.round("_m", 2).alias("retraso_promedio_min"),
+                   F.round("_p", 2).alias("retraso_p90_min")))
+    return out.orderBy(F.col("pct_retrasados").desc(), "origen", "destino", "tipo")
+
+
+def delay_by_route_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delay_by_route(read_table(spark, source_dir, "vuelo"))
+
+
+DELAY_BY_ROUTE_SQL = f"""
+WITH f AS (
+  SELECT origen, destino, tipo, {_DELAY_MIN} AS retraso,
+         CASE WHEN estado = 'Retrasado' OR {_DELAY_MIN} > 15 THEN 1 ELSE 0 END AS retrasado
+  FROM vuelo WHERE estado IS DISTINCT FROM 'Cancelado')
+SELECT origen, destino, tipo, count(*)::BIGINT AS vuelos,
+       sum(retrasado)::BIGINT AS vuelos_retrasados,
+       floor((20000 * sum(retrasado) + count(*)) / (2 * count(*)))::DOUBLE / 100
+           AS pct_retrasados,
+       round(avg(retraso), 2) AS retraso_promedio_min,
+       round(quantile_cont(retraso, 0.9), 2) AS retraso_p90_min
+FROM f GROUP BY origen, destino, tipo
+ORDER BY pct_retrasados DESC, origen, destino, tipo
+"""
