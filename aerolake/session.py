@@ -17,6 +17,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Skip capturing the Python call site of every column expression; plans with
+    # hundreds of expressions (the audits) build markedly faster.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
