@@ -9,7 +9,6 @@ and reports compose them into one plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aerolake.functions.time import format_iso_utc, parse_timestamp
 from aerolake.operators import reshape

@@ -41,7 +41,8 @@ def _incidents(spark, rows):
 
 def test_explode_keeps_repeats_and_skips_empty_arrays(spark):
     rows = [
-        ("a", 1, "Leve", "x", "t", "2026-08-01T00:00:00Z", None, [Row(recurso_id=5), Row(recurso_id=5)], None),
+        ("a", 1, "Leve", "x", "t", "2026-08-01T00:00:00Z", None,
+         [Row(recurso_id=5), Row(recurso_id=5)], None),
         ("b", 2, "Leve", "x", "t", "2026-08-01T00:00:00Z", "", [], []),
         ("c", 3, "Leve", "x", "t", "2026-08-01T00:00:00Z", None, None, [Row(vuelo_id=None)]),
     ]
