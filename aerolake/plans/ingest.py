@@ -20,6 +20,7 @@ from aerolake.session import scratch_path
 from aerolake.sources import snapshots
 from aerolake.sources.csv import LoadError, cast_to_table, read_csv_text, write_csv
 from aerolake.sources.documents import read_documents, write_jsonl
+from aerolake.sources.jdbc import read_jdbc_table
 from aerolake.sources.tables import read_table
 
 MANIFEST_SCHEMA = "tabla string, filas bigint, ruta string"
@@ -66,6 +67,22 @@ def source_tables(spark: SparkSession, source_dir: str, names) -> dict[str, Data
     return out
 
 
+def jdbc_sources(spark: SparkSession, url: str, names, properties: dict[str, str] | None = None,
+                 partition_columns: Mapping[str, str] | None = None,
+                 num_partitions: int = 8, table_names: Mapping[str, str] | None = None
+                 ) -> dict[str, DataFrame]:
+    """Source tables read whole over JDBC, keyed by lake table name.
+
+    ``partition_columns`` names a numeric key per table for parallel range reads;
+    ``table_names`` maps lake names to the database's names where they differ.
+    Columns keep the database's names; the lake snapshot keeps them as found.
+    """
+    partition_columns = partition_columns or {}
+    table_names = table_names or {}
+    return {n: read_jdbc_table(spark, url, table_names.get(n, n), partition_columns.get(n),
+                               num_partitions, properties=properties) for n in names}
+
+
 def ingest_passenger_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], root: str,
                               date: str | None = None, dry_run_root: str | None = None
                               ) -> DataFrame:
