@@ -46,6 +46,7 @@ JOBS = {
     "explode_incident_resources": lake.explode_incident_resources_job,
     "explode_incident_flights": lake.explode_incident_flights_job,
     "rename_assignments": lake.rename_assignments_job,
+    "ingest_lake": ingest.ingest_lake_job,
     "ingest_passenger_snapshot": ingest.ingest_passenger_snapshot_job,
     "ingest_flight_snapshot": ingest.ingest_flight_snapshot_job,
     "ingest_infrastructure_snapshot": ingest.ingest_infrastructure_snapshot_job,

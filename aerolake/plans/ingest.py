@@ -132,6 +132,29 @@ def ingest_infrastructure_snapshot_job(spark: SparkSession, source_dir: str) ->
                                           docs["asignaciones"], scratch_path(spark, "lake"))
 
 
+def ingest_lake(spark: SparkSession, source_dir: str, root: str, date: str | None = None,
+                dry_run_root: str | None = None) -> DataFrame:
+    """Snapshot all three systems from a folder of source tables for one run date:
+    ``sistema, tabla, filas, ruta``."""
+    docs = {n: read_table(spark, source_dir, n)
+            for n in ("recursos", "incidencias", "asignaciones")}
+    parts = [
+        ingest_passenger_snapshot(spark, source_tables(spark, source_dir, PASSENGER_TABLES),
+                                  root, date, dry_run_root).withColumn("sistema", F.lit("ms1")),
+        ingest_flight_snapshot(spark, source_tables(spark, source_dir, FLIGHT_TABLES),
+                               root, date, dry_run_root).withColumn("sistema", F.lit("ms2")),
+        ingest_infrastructure_snapshot(spark, docs["recursos"], docs["incidencias"],
+                                       docs["asignaciones"], root, date, dry_run_root)
+        .withColumn("sistema", F.lit("ms3")),
+    ]
+    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return out.select("sistema", "tabla", "filas", "ruta")
+
+
+def ingest_lake_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest_lake(spark, source_dir, scratch_path(spark, "lake"))
+
+
 def write_csv_snapshot(spark: SparkSession, df: DataFrame, root: str, system: str, table: str,
                        date: str, on_empty: str = "header") -> DataFrame:
     """Write one dated snapshot and return it read back under the declared schema."""

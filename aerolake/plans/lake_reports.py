@@ -81,5 +81,5 @@ def fee_revenue_by_category_lake(spark: SparkSession, root: str,
 def peak_hour_delays_view(spark: SparkSession, root: str, date: str = "latest") -> DataFrame:
     """Register the lake and create ``vw_retrasos_hora_punta``; return its rows."""
     register_lake(spark, root, date=date, tables=[schemas.VUELO])
-    create_views(spark, {"vw_retrasos_hora_punta": views.VW_RETRASOS_HORA_PUNTA})
+    create_views(spark, {"vw_retrasos_hora_punta": views.RETRASOS_HORA_PUNTA_SELECT})
     return spark.table("vw_retrasos_hora_punta")
