@@ -66,9 +66,16 @@ def to_csv_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+# Rows per part file. A CSV file whose fields may hold line breaks is read by a
+# single task, so the file size bounds the work of one read task.
+MAX_RECORDS_PER_FILE = 2_000_000
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite",
+              max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
     """Write ``df`` as a lake CSV dataset (a folder of part files) at ``path``."""
-    to_csv_text(df).write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    (to_csv_text(df).write.mode(mode).options(**CSV_WRITE_OPTIONS)
+     .option("maxRecordsPerFile", str(max_records_per_file)).csv(path))
 
 
 def read_csv_text(spark: SparkSession, path: str, fail_fast: bool = True) -> DataFrame:
