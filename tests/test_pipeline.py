@@ -25,3 +25,12 @@ def test_local_validation_run(spark, sf001):
     assert len(reports) == 5 and reports["q5_vuelos_hora_punta_retrasados"] == 6
     assert reports["q4_recaudacion_tuua_por_categoria"] == 3
     assert reports["q1_recursos_mas_fallas"] == 10
+
+
+def test_command_line_writes_a_job_result(spark, sf001, tmp_dir):
+    from aerolake import cli
+
+    out = f"{tmp_dir}/q5"
+    assert cli.main(["peak_hour_delays", sf001, "--out", out, "--format", "csv"]) == 0
+    back = spark.read.option("header", "true").csv(out)
+    assert back.count() == 6 and "pct_retrasados" in back.columns
