@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 
 from aerolake.session import build_session
 
+# Collected timestamps arrive as naive datetimes in the process's local zone;
+# the expected values in the tests are written in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
