@@ -73,3 +73,18 @@ def as_of_instant(value) -> dt.datetime:
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
     return value.astimezone(dt.timezone.utc)
+
+
+def iso_text_lower_bound(text, days: int, as_of) -> Column:
+    """A cheap necessary condition for ``parse_timestamp(text) > as_of - days``.
+
+    Both ISO forms begin with the date, so their text sorts by date. Comparing
+    the raw text with the date one day before the window start (covering any
+    zone offset in the text) is a plain string predicate that Parquet pushes
+    down to skip row groups; the exact test on the parsed instant still decides.
+    Without a fixed ``as_of`` the bound is always true.
+    """
+    if as_of is None or isinstance(as_of, Column):
+        return F.lit(True)
+    start = as_of_instant(as_of) - dt.timedelta(days=days + 1)
+    return _col(text) >= F.lit(start.strftime("%Y-%m-%d"))
