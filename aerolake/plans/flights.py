@@ -91,8 +91,11 @@ def delay_distribution(vuelo: DataFrame, aerolinea: DataFrame | None,
                        day_part(hp).alias("franja"), "ruc_aerolinea"))
     levels = [("GLOBAL", None, "Todo el periodo"), ("POR FRANJA", "franja", None)]
     if airline_level:
+        # A repeated catalog row must not repeat flights: the join feeds every
+        # level, not only the airline one.
         airlines = bounded_broadcast(aerolinea.select(F.col("ruc").alias("ruc_aerolinea"),
-                                                      F.col("nombre").alias("aerolinea")))
+                                                      F.col("nombre").alias("aerolinea"))
+                                     .distinct())
         flights = flights.join(airlines, "ruc_aerolinea", "left")
         levels.append(("POR AEROLINEA", "aerolinea", None))
     out = distribution_by(flights, "retraso", levels, min_count={"POR AEROLINEA": min_flights},

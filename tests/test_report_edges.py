@@ -100,6 +100,15 @@ def test_delay_distribution_levels_and_minimum(spark):
     assert order[0] == ("GLOBAL", "Todo el periodo") and order[-1][0] == "POR FRANJA"
 
 
+def test_repeated_airline_row_does_not_repeat_flights(spark):
+    vuelo, aerolinea = _distribution_input(spark)
+    doubled = aerolinea.unionByName(aerolinea)
+    got = {(r.grupo, r.categoria): r.vuelos for r in
+           flights.delay_distribution(vuelo, doubled).collect()}
+    assert got[("GLOBAL", "Todo el periodo")] == 61
+    assert got[("POR AEROLINEA", "Aerolinea A")] == 30
+
+
 def test_delay_distribution_empty_input_keeps_global_row(spark):
     vuelo, aerolinea = _distribution_input(spark)
     out = flights.delay_distribution(vuelo.where("false"), aerolinea).collect()
