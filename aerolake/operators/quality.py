@@ -104,7 +104,7 @@ def _type_rules(df: DataFrame, column: schemas.Column) -> list[tuple[str, Column
             value = c.try_cast(T.DecimalType(38, 10))
             rules.append(("formato", present & value.isNull()))
         if isinstance(actual, (T.StringType, T.DecimalType, T.LongType, T.IntegerType)):
-            limit = F.lit(10 ** (declared.precision - declared.scale)).cast("decimal(38,0)")
+            limit = F.lit(str(10 ** (declared.precision - declared.scale))).cast("decimal(38,0)")
             too_wide = F.abs(value.cast("decimal(38,10)")) >= limit
             if isinstance(actual, T.DecimalType) and actual.scale > declared.scale:
                 too_fine = value != F.round(value, declared.scale)
@@ -124,7 +124,8 @@ def _type_rules(df: DataFrame, column: schemas.Column) -> list[tuple[str, Column
             isinstance(actual, T.LongType) and isinstance(declared, T.LongType))
         if not fits:
             wide = value.cast("decimal(38,0)")
-            lo, hi = (F.lit(-bound).cast("decimal(38,0)"), F.lit(bound).cast("decimal(38,0)"))
+            lo = F.lit(str(-bound)).cast("decimal(38,0)")
+            hi = F.lit(str(bound)).cast("decimal(38,0)")
             rules.append(("entero", present & value.isNotNull() & ((wide >= hi) | (wide < lo))))
     return rules
 

@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 from aerolake import schemas
 from aerolake.operators import quality
 from aerolake.plans.lake import lake_tables
+from aerolake.sources.csv import read_csv_text
+from aerolake.sources.snapshots import snapshot_dates, snapshot_path
 from aerolake.sources.tables import read_table
 
 KEYS = {t.name: t.key for t in schemas.AUDITED_TABLES}
@@ -176,3 +178,38 @@ SELECT tipo_documento, numero_documento, count(*)::BIGINT AS pasajeros,
 FROM pasajero WHERE tipo_documento IS NOT NULL AND numero_documento IS NOT NULL
 GROUP BY tipo_documento, numero_documento HAVING count(*) > 1
 """
+
+
+def lake_snapshot_tables(spark: SparkSession, root: str, date: str = "latest"
+                         ) -> dict[str, DataFrame]:
+    """The audited tables of one lake snapshot as text, as the files hold them.
+
+    Tables without a snapshot for the date are left out; flight columns in the
+    lake spelling are renamed to the declared names.
+    """
+    tables = {}
+    for t in schemas.AUDITED_TABLES:
+        dates = snapshot_dates(spark, root, t.system, t.name)
+        chosen = (dates[-1] if dates else None) if date == "latest" else (
+            date if date in dates else None)
+        if chosen is None:
+            continue
+        text = read_csv_text(spark, snapshot_path(root, t.system, t.name, chosen),
+                             fail_fast=False)
+        if t.name == "vuelo":
+            text = text.withColumnsRenamed({k: v for k, v in schemas.FLIGHT_LAKE_SPELLING.items()
+                                            if k in text.columns})
+        tables[t.name] = text
+    return tables
+
+
+def audit_lake_snapshot(spark: SparkSession, root: str, date: str = "latest") -> DataFrame:
+    """The quality report over the raw lake files of one snapshot, before any
+    typed load: on text, the type rules also catch values that do not parse."""
+    tables = lake_snapshot_tables(spark, root, date)
+    keys = {n: k for n, k in KEYS.items() if n in tables}
+    declared = {n: t for n, t in DECLARED.items() if n in tables}
+    references = [r for r in schemas.REFERENCES if r[0] in tables and r[2] in tables]
+    return quality.quality_report(quality.duplicate_keys(tables, keys), keys,
+                                  quality.value_violations(tables, declared),
+                                  quality.orphan_references(tables, references))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from aerolake.plans import audits
@@ -28,3 +30,28 @@ def test_audit_matches_oracle(spark, request, which, name, job, sql, key):
     names, expected = duck_rows(source, sql)
     assert df.columns == names
     assert_same_rows(df.collect(), expected, key=key)
+
+
+def test_raw_lake_audit_agrees_with_source_audit_and_finds_bad_text(spark, sf001, tmp_dir):
+    from aerolake.plans import ingest
+    from aerolake.sources import snapshots
+
+    ingest.ingest_lake(spark, sf001, tmp_dir, "2026-09-30")
+    from_lake = {(r.tabla, r.regla, r.columna): r.filas
+                 for r in audits.audit_lake_snapshot(spark, tmp_dir).collect()}
+    from_sources = {(r.tabla, r.regla, r.columna): r.filas
+                    for r in audits.lake_quality_report_job(spark, sf001).collect()}
+    assert from_lake == from_sources
+    # A later snapshot of the aircraft table with made-up broken values.
+    path = snapshots.snapshot_path(tmp_dir, "ms2", "aeronave", "2026-10-01")
+    os.makedirs(path)
+    with open(f"{path}/part-0.csv", "w") as fh:
+        fh.write("placa,modelo,fabricante,capacidad,clase\n"
+                 "PX-9,A320,Airbus,muchos,C\nPX-9,A320,Airbus,3000000000,C\n,A320,Airbus,180,C\n")
+    found = {(r.tabla, r.regla, r.columna): r.filas
+             for r in audits.audit_lake_snapshot(spark, tmp_dir).collect()
+             if r.tabla == "aeronave"}
+    assert found == {("aeronave", "formato", "capacidad"): 1,
+                     ("aeronave", "entero", "capacidad"): 1,
+                     ("aeronave", "nulo", "placa"): 1,
+                     ("aeronave", "clave_duplicada", "placa"): 2}
