@@ -9,7 +9,6 @@ from fractions import Fraction
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from aerolake.functions.labels import day_part, peak_band
 from aerolake.functions.numeric import rate_per
