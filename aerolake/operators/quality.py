@@ -148,14 +148,13 @@ def type_violations(tables: Mapping[str, DataFrame],
                 checks.append((column.name, rule, pred))
         if not checks:
             continue
-        aliases = [f"_c{i}" for i in range(len(checks))]
+        aliases = [f"{rule}:{col}" for col, rule, _ in checks]
         counts = df.agg(*[F.count_if(p).alias(a) for (_, _, p), a in zip(checks, aliases)])
-        labels = F.array(*[F.struct(F.lit(col).alias("columna"), F.lit(rule).alias("regla"),
-                                    F.col(a).cast("long").alias("violaciones"))
-                           for (col, rule, _), a in zip(checks, aliases)])
-        frames.append(counts.select(F.explode(labels).alias("_v"))
-                      .select(F.lit(name).alias("tabla"), "_v.columna", "_v.regla",
-                              "_v.violaciones"))
+        label = F.split(F.col("_k"), ":", 2)
+        frames.append(counts.unpivot([], aliases, "_k", "violaciones")
+                      .select(F.lit(name).alias("tabla"), label[1].alias("columna"),
+                              label[0].alias("regla"),
+                              F.col("violaciones").cast("long").alias("violaciones")))
     return _union(frames).where(F.col("violaciones") > 0)
 
 
@@ -212,13 +211,14 @@ def value_violations(tables: Mapping[str, DataFrame],
             checks += [(column.name, rule, pred) for rule, pred in _type_rules(df, column)]
         if not checks:
             continue
-        aliases = [f"_c{i}" for i in range(len(checks))]
+        # Each count is named "<rule>:<column>" and the names become rows.
+        aliases = [f"{rule}:{col}" for col, rule, _ in checks]
         counts = df.agg(*[F.count_if(p).alias(a) for (_, _, p), a in zip(checks, aliases)])
-        labels = F.array(*[F.struct(F.lit(rule).alias("regla"), F.lit(col).alias("columna"),
-                                    F.col(a).cast("long").alias("filas"))
-                           for (col, rule, _), a in zip(checks, aliases)])
-        frames.append(counts.select(F.explode(labels).alias("_v"))
-                      .select(F.lit(name).alias("tabla"), "_v.regla", "_v.columna", "_v.filas"))
+        label = F.split(F.col("_k"), ":", 2)
+        frames.append(counts.unpivot([], aliases, "_k", "filas")
+                      .select(F.lit(name).alias("tabla"), label[0].alias("regla"),
+                              label[1].alias("columna"), F.col("filas").cast("long")
+                              .alias("filas")))
     return _union(frames).where(F.col("filas") > 0)
 
 
