@@ -101,14 +101,23 @@ def read_snapshot(spark: SparkSession, root: str, table: schemas.Table, date: st
     """One snapshot of a table, typed by its declared schema.
 
     ``fail_fast=False`` reads leniently: a value that does not parse is null.
+    The flight table is accepted in either spelling unless ``renames`` is given.
     """
     chosen = resolve_date(spark, root, table.system, table.name, date)
     text = read_csv_text(spark, snapshot_path(root, table.system, table.name, chosen), fail_fast)
+    renames = _default_renames(table, renames)
     if renames:
         text = text.withColumnsRenamed({k: v for k, v in renames.items() if k in text.columns})
     return cast_to_table(text, table, fail_fast)
 
 
+def _default_renames(table: schemas.Table, renames: dict[str, str] | None) -> dict[str, str]:
+    """Renames to apply: the given ones, or the flight table's lake spelling."""
+    if renames is not None:
+        return renames
+    return dict(schemas.FLIGHT_LAKE_SPELLING) if table.name == "vuelo" else {}
+
+
 def _date_of_file() -> F.Column:
     return F.regexp_extract(F.col("_metadata.file_path"),
                             r"/(\d{4}-\d{2}-\d{2})/[^/]+\.csv/", 1).try_cast("date")
@@ -123,6 +132,7 @@ def read_snapshot_history(spark: SparkSession, root: str, table: schemas.Table,
     pattern = (f"{table_dir(root, table.system, table.name)}/{DATE_GLOB}/"
                f"{table.name}.csv")
     text = read_csv_text(spark, pattern)
+    renames = _default_renames(table, renames)
     if renames:
         text = text.withColumnsRenamed({k: v for k, v in renames.items() if k in text.columns})
     dated = text.withColumn("snapshot_date", _date_of_file()).where(
