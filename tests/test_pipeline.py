@@ -34,3 +34,19 @@ def test_command_line_writes_a_job_result(spark, sf001, tmp_dir):
     assert cli.main(["peak_hour_delays", sf001, "--out", out, "--format", "csv"]) == 0
     back = spark.read.option("header", "true").csv(out)
     assert back.count() == 6 and "pct_retrasados" in back.columns
+
+
+def test_exports_replace_earlier_ones_in_any_format(spark, sf001, tmp_dir):
+    from aerolake.plans import views
+    from aerolake.plans.incidents import PERIOD_END
+
+    names = ("incidencias", "recursos", "vuelo", "aerolinea", "ticket", "pasajero",
+             "categoria_migratoria")
+    tables = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in names}
+    first = {r.reporte: r.filas for r in
+             views.export_reports(spark, tables, tmp_dir, PERIOD_END).collect()}
+    again = {r.reporte: r.filas for r in
+             views.export_reports(spark, tables, tmp_dir, PERIOD_END, format="csv").collect()}
+    assert first == again and set(first) == set(views.EXPORT_NAMES)
+    q5 = spark.read.option("header", "true").csv(f"{tmp_dir}/q5_vuelos_hora_punta_retrasados")
+    assert q5.count() == first["q5_vuelos_hora_punta_retrasados"] == 6
