@@ -3,6 +3,8 @@ or write it.
 
     python -m aerolake.cli peak_hour_delays /data/airport --show 20
     spark-submit aerolake/cli.py lake_quality_report /data/airport --out /reports/calidad
+    python -m aerolake.cli ingest_lake /data/airport --lake-root s3a://lago --date 2026-09-30
+    python -m aerolake.cli audit_lake_snapshot - --lake-root s3a://lago
 """
 
 from __future__ import annotations
@@ -58,17 +60,34 @@ JOBS = {
 }
 
 
+# Jobs that work on a lake root: (spark, source_dir, lake_root, date).
+LAKE_JOBS = {
+    "ingest_lake": lambda spark, source, root, date: ingest.ingest_lake(spark, source, root,
+                                                                        date),
+    "audit_lake_snapshot": lambda spark, source, root, date: audits.audit_lake_snapshot(
+        spark, root, date or "latest"),
+}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="aerolake", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted({*JOBS, *LAKE_JOBS}))
     parser.add_argument("source_dir", help="folder holding <table>.parquet source tables")
     parser.add_argument("--out", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=20, help="rows to show without --out")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument("--lake-root", default=None,
+                        help="lake root for ingest_lake (written) and audit_lake_snapshot (read)")
+    parser.add_argument("--date", default=None, help="snapshot date, YYYY-MM-DD")
     args = parser.parse_args(argv)
     spark = build_session(f"aerolake-{args.job}", master=args.master)
-    result = JOBS[args.job](spark, args.source_dir)
+    if args.job in LAKE_JOBS:
+        if not args.lake_root:
+            parser.error(f"{args.job} needs --lake-root")
+        result = LAKE_JOBS[args.job](spark, args.source_dir, args.lake_root, args.date)
+    else:
+        result = JOBS[args.job](spark, args.source_dir)
     if args.out:
         writer = result.write.mode("overwrite")
         if args.format == "csv":

@@ -50,3 +50,15 @@ def test_exports_replace_earlier_ones_in_any_format(spark, sf001, tmp_dir):
     assert first == again and set(first) == set(views.EXPORT_NAMES)
     q5 = spark.read.option("header", "true").csv(f"{tmp_dir}/q5_vuelos_hora_punta_retrasados")
     assert q5.count() == first["q5_vuelos_hora_punta_retrasados"] == 6
+
+
+def test_command_line_lake_jobs(spark, sf001, tmp_dir):
+    from aerolake import cli
+
+    lake = f"{tmp_dir}/lago"
+    assert cli.main(["ingest_lake", sf001, "--lake-root", lake, "--date", "2026-09-30",
+                     "--out", f"{tmp_dir}/manifest"]) == 0
+    assert spark.read.parquet(f"{tmp_dir}/manifest").count() == 14
+    assert cli.main(["audit_lake_snapshot", "-", "--lake-root", lake,
+                     "--out", f"{tmp_dir}/audit"]) == 0
+    assert spark.read.parquet(f"{tmp_dir}/audit").count() > 0
