@@ -1,0 +1,170 @@
+"""Probabilistic suffix tree: a language model over bytes with contexts of variable length.
+
+A context of up to five bytes becomes a state where the distribution of the next byte after it differs from
+that after its longest shorter state, by a divergence test over the counts of the whole corpus. Each state's
+distribution is smoothed with the shorter state's, and a byte is scored from the longest state that ends the
+text before it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aerolake.llm.text import CHUNK_BYTES, SEPARATOR, HashedText, text_blocks
+
+DEPTH = 5
+#: A context must make up this share of all positions, which bounds the tree to 500,000 states per length.
+LEAST_SHARE = 2e-6
+#: Divergence from the shorter state, in nats over all occurrences, from which a context is kept.
+LEAST_DIVERGENCE = 12.0
+SMOOTHING = 2.0
+
+
+def context_codes(block: HashedText) -> tuple[np.ndarray, np.ndarray]:
+    """One code per byte to predict, and the index of each text's first code.
+
+    Words are spelled out with one space between them and an end mark after the last. The lowest byte of a
+    code is the byte to predict, the next higher ones are those before it, nearest first; bytes of an earlier
+    text are left out.
+    """
+    data = block.data
+    chunk = CHUNK_BYTES[data]
+    keep = chunk | (data == SEPARATOR)
+    keep[:-1] |= chunk[1:]
+    spelled = np.where(chunk | (data == SEPARATOR), data, 32)[keep]
+    leading = (spelled == 32) & (np.concatenate(([SEPARATOR], spelled[:-1])) == SEPARATOR)
+    spelled = spelled[~leading].astype(np.uint64)
+    codes, alive = spelled.copy(), np.ones(len(spelled), dtype=bool)
+    for step in range(1, DEPTH + 1):
+        before = np.full(len(spelled), SEPARATOR, dtype=np.uint64)
+        before[step:] = spelled[:-step]
+        codes |= np.where(alive, before, np.uint64(0)) << np.uint64(8 * step)
+        alive &= before != SEPARATOR
+    ends = np.flatnonzero(spelled == SEPARATOR)
+    return codes, np.concatenate(([0], ends[:-1] + 1))
+
+
+def count_codes(texts: DataFrame) -> DataFrame:
+    """Occurrences (`n`) of every `code` in the column `text`, over all rows."""
+
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        codes, inverse = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+        return codes, np.bincount(inverse, np.concatenate([p[1] for p in parts]), len(codes)).astype(np.int64)
+
+    def count(frames: Iterable[pd.DataFrame]):
+        parts, waiting = [], 0
+        for block in text_blocks(frames):
+            codes = context_codes(HashedText(block["text"].tolist(), lower=False, ascii_lower=True))[0]
+            parts.append(np.unique(codes, return_counts=True))
+            waiting += len(parts[-1][0])
+            if waiting > 4_000_000:
+                parts = [merged(parts)]
+                waiting = len(parts[0][0])
+                if waiting > 2_000_000:
+                    yield pd.DataFrame({"code": parts[0][0].astype(np.int64), "n": parts[0][1]})
+                    parts, waiting = [], 0
+        if parts:
+            codes, counts = merged(parts)
+            yield pd.DataFrame({"code": codes.astype(np.int64), "n": counts})
+
+    return texts.select("text").mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+
+
+@dataclass
+class SuffixTree:
+    """States and transitions by context length; codes are sorted for binary search."""
+
+    states: list[np.ndarray] = field(default_factory=list)
+    backoff: list[np.ndarray] = field(default_factory=list)
+    codes: list[np.ndarray] = field(default_factory=list)
+    logs: list[np.ndarray] = field(default_factory=list)
+
+    def log_probability(self, codes: np.ndarray) -> np.ndarray:
+        """Base-10 logarithm of each coded byte's probability in its context."""
+        total, open_ = np.zeros(len(codes)), np.arange(len(codes))
+        for depth in range(len(self.states) - 1, -1, -1):
+            code = codes[open_] & np.uint64((1 << 8 * (depth + 1)) - 1)
+            state, is_state = _find(self.states[depth], code >> np.uint64(8))
+            step, known = _find(self.codes[depth], code)
+            known &= is_state
+            total[open_[known]] += self.logs[depth][step[known]]
+            passed = is_state & ~known
+            total[open_[passed]] += self.backoff[depth][state[passed]]
+            open_ = open_[~known]
+        return total
+
+
+def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    if not len(values):
+        return np.zeros(len(wanted), dtype=np.int64), np.zeros(len(wanted), dtype=bool)
+    at = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
+    return at, values[at] == wanted
+
+
+def fit_suffix_tree(counts: DataFrame) -> SuffixTree:
+    """Grow the tree from the counts of all codes; only contexts frequent enough to be states reach the driver."""
+    positions = counts.agg(F.sum("n")).first()[0] or 0
+    least = max(2, int(positions * LEAST_SHARE))
+    by_length = counts.select("n", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"), "code").select(
+        "n", "depth", F.expr("code & (shiftleft(1L, 8 * (depth + 1)) - 1)").alias("code"))
+    frequent = (
+        by_length.groupBy("depth", "code").agg(F.sum("n").alias("n"))
+        .groupBy("depth", F.shiftright("code", 8).alias("context"))
+        .agg(F.sum("n").alias("total"), F.collect_list(F.struct("code", "n")).alias("next"))
+        .where((F.col("total") >= least) | (F.col("depth") == 0))
+        .select("depth", "total", F.explode("next").alias("next")).select("depth", "total", "next.code", "next.n")
+        .toPandas()
+    )
+    tree = SuffixTree()
+    # The root knows every byte value, so any text has a positive probability.
+    root = frequent[frequent["depth"] == 0]
+    share = np.ones(256)
+    share[root["code"].to_numpy(dtype=np.int64)] += root["n"]
+    tree.states.append(np.zeros(1, dtype=np.uint64))
+    tree.backoff.append(np.zeros(1))
+    tree.codes.append(np.arange(256, dtype=np.uint64))
+    tree.logs.append(np.log10(share / share.sum()))
+    for depth in range(1, DEPTH + 1):
+        rows = frequent[frequent["depth"] == depth].sort_values("code")
+        code = rows["code"].to_numpy().astype(np.uint64)
+        count, total = rows["n"].to_numpy(dtype=float), rows["total"].to_numpy(dtype=float)
+        shorter = 10 ** tree.log_probability(code)
+        states, first, of = np.unique(code >> np.uint64(8), return_index=True, return_inverse=True)
+        divergence = np.bincount(of, count * np.log(np.maximum(count / total / shorter, 1e-300)), len(states))
+        kept = divergence >= LEAST_DIVERGENCE
+        tree.states.append(states[kept])
+        tree.backoff.append(np.log10(SMOOTHING / (total[first] + SMOOTHING))[kept])
+        rows_kept = kept[of]
+        tree.codes.append(code[rows_kept])
+        tree.logs.append(np.log10((count + SMOOTHING * shorter) / (total + SMOOTHING))[rows_kept])
+    return tree
+
+
+class TextScorer:
+    """Scores texts with a tree, remembering the codes seen so far."""
+
+    def __init__(self, tree: SuffixTree, memory: int = 4_000_000) -> None:
+        self.tree, self.memory = tree, memory
+        self.codes, self.logs = np.zeros(0, dtype=np.uint64), np.zeros(0)
+
+    def scores(self, block: HashedText) -> np.ndarray:
+        codes, first = context_codes(block)
+        distinct, inverse = np.unique(codes, return_inverse=True)
+        at, known = _find(self.codes, distinct)
+        logs = np.zeros(len(distinct))
+        logs[known] = self.logs[at[known]]
+        logs[~known] = self.tree.log_probability(distinct[~known])
+        if (~known).any():
+            if len(self.codes) > self.memory:
+                self.codes, self.logs = distinct, logs
+            else:
+                place = np.searchsorted(self.codes, distinct[~known])
+                self.codes = np.insert(self.codes, place, distinct[~known])
+                self.logs = np.insert(self.logs, place, logs[~known])
+        return np.add.reduceat(logs[inverse], first)

@@ -20,10 +20,12 @@ WORD_BYTES = (
     ((_BYTES >= 48) & (_BYTES <= 57))
     | ((_BYTES >= 65) & (_BYTES <= 90))
     | ((_BYTES >= 97) & (_BYTES <= 122))
-    | (_BYTES >= 128)
+    | ((_BYTES >= 128) & (_BYTES < 255))
 )
 #: Everything but white space and the separator between texts.
-CHUNK_BYTES = ~((_BYTES == 0) | (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13)))
+CHUNK_BYTES = ~((_BYTES == 255) | (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13)))
+#: Follows each text; no UTF-8 text holds this byte.
+SEPARATOR = 255
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -45,14 +47,18 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 
 class HashedText:
-    """The UTF-8 bytes of some texts, zero-separated, with constant-time substring hashes.
+    """The UTF-8 bytes of some texts, each followed by a separator, with constant-time substring hashes.
 
-    `starts` and `ends` bound each text in `data`. Null texts count as empty.
+    `starts` and `ends` bound each text in `data`. Null texts count as empty. `lower` folds the case of all
+    letters, `ascii_lower` only that of A-Z.
     """
 
-    def __init__(self, texts: Sequence[str | None], lower: bool = True) -> None:
+    def __init__(self, texts: Sequence[str | None], lower: bool = True, ascii_lower: bool = False) -> None:
         parts = [(t.lower() if lower else t).encode("utf-8", "replace") if t else b"" for t in texts]
-        self.data = np.frombuffer(b"\0".join(parts) + b"\0", dtype=np.uint8)
+        if ascii_lower:
+            parts = [part.lower() for part in parts]
+        between = bytes([SEPARATOR])
+        self.data = np.frombuffer(between.join(parts) + between, dtype=np.uint8)
         sizes = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
         self.starts = np.concatenate(([0], np.cumsum(sizes + 1)[:-1])).astype(np.int64)
         self.ends = self.starts + sizes
