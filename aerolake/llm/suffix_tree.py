@@ -2,7 +2,7 @@
 
 A context of up to five bytes becomes a state where the distribution of the next byte after it differs from
 that after its longest shorter state, by a divergence test over the counts of the whole corpus. Each state's
-distribution is smoothed with the shorter state's, and a byte is scored from the longest state that ends the
+distribution is smoothed with the shorter state's, the more so the more different bytes follow it, and a byte is scored from the longest state that ends the
 text before it.
 """
 
@@ -22,8 +22,7 @@ DEPTH = 5
 #: A context must make up this share of all positions, which bounds the tree to 500,000 states per length.
 LEAST_SHARE = 2e-6
 #: Divergence from the shorter state, in nats over all occurrences, from which a context is kept.
-LEAST_DIVERGENCE = 12.0
-SMOOTHING = 2.0
+LEAST_DIVERGENCE = 6.0
 
 
 def context_codes(block: HashedText) -> tuple[np.ndarray, np.ndarray]:
@@ -137,12 +136,13 @@ def fit_suffix_tree(counts: DataFrame) -> SuffixTree:
         shorter = 10 ** tree.log_probability(code)
         states, first, of = np.unique(code >> np.uint64(8), return_index=True, return_inverse=True)
         divergence = np.bincount(of, count * np.log(np.maximum(count / total / shorter, 1e-300)), len(states))
+        novelty = np.bincount(of, minlength=len(states)).astype(float)
         kept = divergence >= LEAST_DIVERGENCE
         tree.states.append(states[kept])
-        tree.backoff.append(np.log10(SMOOTHING / (total[first] + SMOOTHING))[kept])
+        tree.backoff.append(np.log10(novelty / (total[first] + novelty))[kept])
         rows_kept = kept[of]
         tree.codes.append(code[rows_kept])
-        tree.logs.append(np.log10((count + SMOOTHING * shorter) / (total + SMOOTHING))[rows_kept])
+        tree.logs.append(np.log10((count + novelty[of] * shorter) / (total + novelty[of]))[rows_kept])
     return tree
 
 
