@@ -160,7 +160,7 @@ def item_indexes(documents: DataFrame, benchmark: DataFrame) -> Iterable[ItemInd
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = total // ITEM_BYTES + 1
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toPandas().sort_values(["item_id", "text"])
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow().to_pandas().sort_values(["item_id", "text"])
         index = ItemIndex.of(rows["item_id"].to_numpy(), rows["text"].tolist())
         shared = documents.sparkSession.sparkContext.broadcast(index)
 
@@ -174,7 +174,7 @@ def item_indexes(documents: DataFrame, benchmark: DataFrame) -> Iterable[ItemInd
             seen = np.flatnonzero(total)
             yield pd.DataFrame({"seed": seen, "n": total[seen]})
 
-        counts = documents.select("text").mapInPandas(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toPandas()
+        counts = documents.select("text").mapInPandas(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toArrow().to_pandas()
         spread = np.zeros(len(index.seeds), dtype=np.int64)
         spread[counts["seed"].to_numpy(dtype=np.int64)] = counts["n"]
         yield index.rare(spread)

@@ -35,7 +35,7 @@ def labelled_sample(
         documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang")
         .where(F.length("text") <= max_chars)
         .join(F.broadcast(picked[0].unionAll(picked[1])), "doc_id")
-        .toPandas()
+        .toArrow().to_pandas()
         .sort_values(["doc_id", "text"], ignore_index=True)
     )
     return rows, sizes.get(1, 0) / max(1, sum(sizes.values()))

@@ -118,7 +118,7 @@ def fit_suffix_tree(counts: DataFrame) -> SuffixTree:
         .agg(F.sum("n").alias("total"), F.collect_list(F.struct("code", "n")).alias("next"))
         .where((F.col("total") >= least) | (F.col("depth") == 0))
         .select("depth", "total", F.explode("next").alias("next")).select("depth", "total", "next.code", "next.n")
-        .toPandas()
+        .toArrow().to_pandas()
     )
     tree = SuffixTree()
     # The root knows every byte value, so any text has a positive probability.
@@ -149,7 +149,7 @@ def fit_suffix_tree(counts: DataFrame) -> SuffixTree:
 class TextScorer:
     """Scores texts with a tree, remembering the codes seen so far."""
 
-    def __init__(self, tree: SuffixTree, memory: int = 4_000_000) -> None:
+    def __init__(self, tree: SuffixTree, memory: int = 1_000_000) -> None:
         self.tree, self.memory = tree, memory
         self.codes, self.logs = np.zeros(0, dtype=np.uint64), np.zeros(0)
 
