@@ -1,7 +1,7 @@
 """Column helpers shared by the jobs: time, labels, rounding and text."""
 
 from aerolake.functions.labels import day_part, is_delayed, peak_band, severity_weight
-from aerolake.functions.numeric import percent_of, rate_per, round_half_up
+from aerolake.functions.numeric import percent_of, rate_per
 from aerolake.functions.text import blank_to_null, scrub_delimiter_col
 from aerolake.functions.time import (
     format_iso_utc,
@@ -13,6 +13,6 @@ from aerolake.functions.time import (
 
 __all__ = [
     "blank_to_null", "day_part", "format_iso_utc", "is_delayed", "minutes_between",
-    "parse_timestamp", "peak_band", "percent_of", "rate_per", "round_half_up",
+    "parse_timestamp", "peak_band", "percent_of", "rate_per",
     "scrub_delimiter_col", "severity_weight", "trailing_window", "utc_hour",
 ]

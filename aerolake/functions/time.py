@@ -29,7 +29,14 @@ def parse_timestamp(c) -> Column:
 
 def utc_wall_clock(c) -> Column:
     """An instant as its UTC wall-clock time (timestamp without zone)."""
-    return F.convert_timezone(None, F.lit("UTC"), _col(c).cast("timestamp_ntz"))
+    seconds = _micros(c).cast("decimal(20,0)") / F.lit(1_000_000)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
+def _micros(c) -> Column:
+    """Microseconds since 1970 UTC; clock changes of the session zone play no part."""
+    return F.unix_micros(_col(c).cast("timestamp"))
 
 
 def utc_hour(c) -> Column:
@@ -49,8 +56,8 @@ def minutes_between(start, end, whole: bool = False) -> Column:
     earlier); with ``whole=True`` the elapsed whole minutes, truncated toward zero.
     """
     if whole:
-        return F.timestamp_diff("MINUTE", _col(start), _col(end))
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(60_000_000.0)
+        return F.call_function("div", _micros(end) - _micros(start), F.lit(60_000_000))
+    return (_micros(end) - _micros(start)) / F.lit(60_000_000.0)
 
 
 def trailing_window(ts, days: int, as_of: dt.datetime | Column | None = None) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.labels import day_part, is_delayed, peak_band
-from aerolake.functions.numeric import percent_of
+from aerolake.functions.numeric import mean_minutes, percent_of, percentile_minutes
 from aerolake.functions.time import minutes_between, utc_hour
 from aerolake.operators.joins import bounded_broadcast
 from aerolake.operators.stats import distribution_by, percentiles
@@ -57,16 +57,17 @@ def peak_hour_delays(vuelo: DataFrame, threshold: int = 15, whole: bool = False,
         peak_band(hp).alias("franja"), "tipo",
         minutes_between(hp, hr, whole=whole).cast("double").alias("retraso"),
         is_delayed("estado", hp, hr, threshold, whole=whole).alias("retrasado"))
-    p90 = percentiles("retraso", [0.9], approximate)
+    if approximate:
+        mean, p90 = F.round(F.avg("retraso"), 2), F.round(percentiles("retraso", [0.9], True)[0], 2)
+    else:
+        mean, p90 = mean_minutes("retraso"), percentile_minutes("retraso", 0.9)
     out = (flights.groupBy("franja", "tipo")
            .agg(F.count(F.lit(1)).alias("vuelos"),
                 F.sum("retrasado").cast("long").alias("vuelos_retrasados"),
-                F.avg("retraso").alias("_avg"),
-                p90.alias("_p"))
+                mean.alias("retraso_promedio_min"), p90.alias("retraso_p90_min"))
            .select("franja", "tipo", "vuelos", "vuelos_retrasados",
                    percent_of("vuelos_retrasados", "vuelos").alias("pct_retrasados"),
-                   F.round("_avg", 2).alias("retraso_promedio_min"),
-                   F.round(F.col("_p")[0], 2).alias("retraso_p90_min")))
+                   "retraso_promedio_min", "retraso_p90_min"))
     return out.orderBy("franja", "tipo") if ordered else out
 
 
@@ -225,12 +226,12 @@ def delay_by_route(vuelo: DataFrame, min_flights: int = 1) -> DataFrame:
     out = (f.groupBy("origen", "destino", "tipo")
            .agg(F.count(F.lit(1)).alias("vuelos"),
                 F.sum("retrasado").cast("long").alias("vuelos_retrasados"),
-                F.avg("retraso").alias("_m"), F.percentile("retraso", 0.9).alias("_p"))
+                mean_minutes("retraso").alias("retraso_promedio_min"),
+                percentile_minutes("retraso", 0.9).alias("retraso_p90_min"))
            .where(F.col("vuelos") >= min_flights)
            .select("origen", "destino", "tipo", "vuelos", "vuelos_retrasados",
                    percent_of("vuelos_retrasados", "vuelos").alias("pct_retrasados"),
-                   F.round("_m", 2).alias("retraso_promedio_min"),
-                   F.round("_p", 2).alias("retraso_p90_min")))
+                   "retraso_promedio_min", "retraso_p90_min"))
     return out.orderBy(F.col("pct_retrasados").desc(), "origen", "destino", "tipo")
 
 

@@ -210,30 +210,38 @@ def flatten_infrastructure_local(spark: SparkSession, recursos_path: str,
 
 
 def load_lake_tables(spark: SparkSession, files: Mapping[str, str],
-                     warehouse_root: str) -> DataFrame:
+                     warehouse_root: str, database_prefix: str = "") -> DataFrame:
     """Typed load of lake CSVs into tables named ``<system>.<table>``.
 
     Each file is converted under its declared schema; a value that does not parse
     or fit, or an empty required field, fails the load with an error naming the
-    table. Tables are stored as Parquet under databases located in
-    ``warehouse_root``. Returns ``tabla, filas`` ordered by ``tabla``.
+    table; all tables then stay as they were, since the new rows replace them only
+    after every file has passed. Tables are stored as Parquet under databases
+    located in ``warehouse_root``; ``database_prefix`` goes before the databases'
+    names. Returns ``tabla, filas`` ordered by ``tabla``.
     """
-    counts = []
+    counts, checked = [], []
     for name, path in files.items():
         table = schemas.ALL_TABLES[name]
         text = read_csv_text(spark, path)
         missing = [c for c in table.column_names if c not in text.columns]
         if missing:
             raise LoadError(f"{table.qualified}: missing columns {missing}")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.system} "
-                  f"LOCATION '{warehouse_root.rstrip('/')}/{table.system}.db'")
         obs = Observation(f"load_{name}")
-        typed = cast_to_table(text, table).observe(obs, F.count(F.lit(1)).alias("filas"))
+        typed = cast_to_table(text, table, required=True).observe(obs, F.count(F.lit(1)).alias("filas"))
         try:
-            typed.write.mode("overwrite").format("parquet").saveAsTable(table.qualified)
+            path = scratch_path(spark, f"load-{name}")
+            typed.write.parquet(path)
+            checked.append((table, path))
         except Exception as exc:
             raise LoadError(f"load of {table.qualified} failed: {exc}") from exc
         counts.append((table.qualified, int(obs.get["filas"])))
+    for table, path in checked:
+        database = database_prefix + table.system
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
+                  f"LOCATION '{warehouse_root.rstrip('/')}/{database}.db'")
+        spark.read.parquet(path).write.mode("overwrite").format("parquet").saveAsTable(
+            f"{database}.{table.name}")
     return spark.createDataFrame(sorted(counts), "tabla string, filas bigint")
 
 

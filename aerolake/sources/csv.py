@@ -78,7 +78,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite",
      .option("maxRecordsPerFile", str(max_records_per_file)).csv(path))
 
 
-def read_csv_text(spark: SparkSession, path: str, fail_fast: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str | list[str], fail_fast: bool = True) -> DataFrame:
     """All columns as text, named by the header."""
     opts = dict(CSV_READ_OPTIONS)
     if not fail_fast:
@@ -106,12 +106,14 @@ def _typed(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
 
 
 def cast_to_table(df: DataFrame, table: schemas.Table, fail_fast: bool = True,
-                  label: str | None = None, keep: list[str] | None = None) -> DataFrame:
+                  label: str | None = None, keep: list[str] | None = None,
+                  required: bool = False) -> DataFrame:
     """Typed columns of ``table`` from a text DataFrame.
 
-    With ``fail_fast`` a value that does not parse or fit, or an empty required
-    field, fails the job with an error naming the table and column; the check is
-    part of the same scan, not an extra pass. Columns named in ``keep`` are
+    With ``fail_fast`` a value that does not parse or fit fails the job with an
+    error naming the table and column, and with ``required`` so does an empty
+    field of a NOT NULL column, which is null otherwise; the checks are part of
+    the same scan, not an extra pass. Columns named in ``keep`` are
     carried through unchanged after the declared ones.
     """
     label = label or table.qualified
@@ -123,7 +125,7 @@ def cast_to_table(df: DataFrame, table: schemas.Table, fail_fast: bool = True,
             value = F.when(~fits, F.raise_error(F.lit(
                 f"{label}: value does not fit {column.name} {column.dtype.simpleString()}"))
             ).otherwise(value)
-            if not column.nullable:
+            if required and not column.nullable:
                 value = F.when(raw.isNull(), F.raise_error(F.lit(
                     f"{label}: required column {column.name} is empty"))).otherwise(value)
         cols.append(value.cast(column.dtype).alias(column.name))
@@ -150,18 +152,19 @@ def read_csv_table(spark: SparkSession, path: str, table: schemas.Table,
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Scan with column types inferred from all values, as a lake crawler does.
 
-    Spark's inference reads every value; integer columns are widened to bigint
-    (so all-digit text ids such as a tax id become numbers), and ISO-8601 text in
-    either form is inferred as a timestamp. Anything else stays text.
+    Columns of whole numbers become bigint (so all-digit text ids such as a tax id
+    become numbers), and those of ISO-8601 times in either form timestamps.
+    Anything else stays text, as it was written.
     """
     opts = {k: v for k, v in CSV_READ_OPTIONS.items() if k != "mode"}
     df = spark.read.options(**opts).option("inferSchema", "true").csv(path)
-    cols = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (T.IntegerType, T.ShortType, T.ByteType)):
-            c = c.cast("long")
-        elif isinstance(f.dataType, T.TimestampNTZType):
-            c = c.cast("timestamp")
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
+    found = T.StructType()
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (T.IntegerType, T.LongType)):
+            kind = T.LongType()
+        elif isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
+            kind = T.TimestampType()
+        else:
+            kind = T.StringType()
+        found.add(field.name, kind)
+    return spark.read.options(**opts).schema(found).csv(path)

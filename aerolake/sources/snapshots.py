@@ -9,6 +9,8 @@ count each row once per date.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import datetime as dt
 import re
 
@@ -82,15 +84,19 @@ def write_snapshot(df: DataFrame, root: str, system: str, table: str, date: str,
                    on_empty: str = "header") -> tuple[int, str | None]:
     """Write one table's snapshot for ``date`` and return ``(rows, path)``.
 
-    ``on_empty='skip'`` writes nothing for an empty table (path ``None``);
+    ``on_empty='skip'`` writes nothing for an empty table (path ``None``), unless
+    that date already has files, which then keep only their header;
     ``'header'`` writes a header-only file. Writing the same date again replaces
     that date only. Rows are counted during the write, in the same pass.
     """
     if on_empty not in ("skip", "header"):
         raise ValueError(f"on_empty must be 'skip' or 'header', not {on_empty!r}")
+    path = snapshot_path(root, system, table, date)
     if on_empty == "skip" and df.isEmpty():
+        if path_exists(df.sparkSession, path):
+            # An earlier run of this date wrote rows that the source no longer has.
+            write_csv(df, path)
         return 0, None
-    path = snapshot_path(root, system, table, date)
     obs = Observation(f"rows_{system}_{table}")
     write_csv(df.observe(obs, F.count(F.lit(1)).alias("filas")), path)
     return int(obs.get["filas"]), path
@@ -129,12 +135,17 @@ def read_snapshot_history(spark: SparkSession, root: str, table: schemas.Table,
     dates = snapshot_dates(spark, root, table.system, table.name)
     if not dates:
         raise FileNotFoundError(f"no snapshot of {table.qualified} under {root}")
-    pattern = (f"{table_dir(root, table.system, table.name)}/{DATE_GLOB}/"
-               f"{table.name}.csv")
-    text = read_csv_text(spark, pattern)
     renames = _default_renames(table, renames)
-    if renames:
-        text = text.withColumnsRenamed({k: v for k, v in renames.items() if k in text.columns})
-    dated = text.withColumn("snapshot_date", _date_of_file()).where(
-        F.col("snapshot_date").isNotNull())
-    return cast_to_table(dated, table, keep=["snapshot_date"])
+    # A CSV scan names its columns by one header, so dates are read together only
+    # where their headers agree.
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for date in dates:
+        path = snapshot_path(root, table.system, table.name, date)
+        by_header.setdefault(tuple(read_csv_text(spark, path).columns), []).append(path)
+    parts = []
+    for header, paths in by_header.items():
+        text = read_csv_text(spark, paths)
+        text = text.withColumnsRenamed({k: v for k, v in renames.items() if k in header})
+        dated = text.withColumn("snapshot_date", _date_of_file())
+        parts.append(cast_to_table(dated, table, keep=["snapshot_date"]))
+    return reduce(DataFrame.unionByName, parts)
