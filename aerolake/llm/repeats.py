@@ -15,6 +15,7 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,9 @@ LENGTH = 50
 ANCHOR = 24
 GROUP_BYTES = 16 << 20
 #: Bytes of fragments that share one suffix array, unless a single anchor has more.
-ARRAY_BYTES = 4096
+ARRAY_BYTES = 512
 
+_ANCHOR_BITS = np.uint64((1 << 48) - 1)
 _ANCHORS = "part long, bucket long, keys binary, several binary"
 _CONTENTS = "part long, bucket long, keys binary, hashes binary, docs binary, sizes binary, texts binary"
 _STRIPPED = "n_bytes long, n_removed long, n_spans long, kept binary"
@@ -72,7 +74,7 @@ def _slices(table: pa.Table, size: int = 1 << 20) -> Iterable[tuple[np.ndarray,
 
 def _by_part(keys: np.ndarray, parts: int) -> np.ndarray:
     """The part that deals with each anchor."""
-    return ((keys >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+    return ((keys & _ANCHOR_BITS) % np.uint64(parts)).astype(np.int64)
 
 
 def first_owners(fragments: list[bytes], documents: np.ndarray) -> list[np.ndarray]:
@@ -106,11 +108,25 @@ def _unpack(table: pa.Table, column: str, kind) -> np.ndarray:
     return np.frombuffer(b"".join(table[column].to_pylist()), dtype=kind)
 
 
+def _planes(values: np.ndarray, width: int) -> bytes:
+    """The low `width` bytes of sorted numbers, all first bytes first: the high ones then compress well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+
+
+def _from_planes(packed: bytes, width: int) -> np.ndarray:
+    rows = np.zeros((len(packed) // width, 8), dtype=np.uint8)
+    rows[:, :width] = np.frombuffer(packed, dtype=np.uint8).reshape(width, -1).T
+    return rows.view(np.uint64)[:, 0]
+
+
 def _anchors(table: pa.Table, parts: int) -> Iterable[pa.RecordBatch]:
-    """The distinct anchors of a document group, by part, with a mark on those of several documents."""
+    """The distinct anchors of a document group, by part, with a mark on those of several documents.
+
+    Six bytes of each anchor are enough here: should two agree in them, both are looked at more closely.
+    """
     keys, owners = [], []
     for ids, found in _slices(table):
-        keys.append(found.key)
+        keys.append(found.key & _ANCHOR_BITS)
         owners.append(ids[found.owner])
     keys, owners = np.concatenate(keys), np.concatenate(owners)
     order = np.argsort(keys, kind="stable")
@@ -124,18 +140,19 @@ def _anchors(table: pa.Table, parts: int) -> Iterable[pa.RecordBatch]:
     bucket = table["bucket"][0].as_py()
     for p in np.unique(part):
         at = part == p
-        yield _packed(part=[int(p)], bucket=[bucket], keys=[keys[at].tobytes()], several=[several[at].tobytes()])
+        yield _packed(part=[int(p)], bucket=[bucket], keys=[_planes(keys[at], 6)], several=[several[at].tobytes()])
 
 
 def _shared(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
     """Send back to each document group those of its anchors that several documents have."""
     for table in runs(batches, "part"):
-        keys, several = _unpack(table, "keys", np.uint64), _unpack(table, "several", bool)
+        sent = [_from_planes(x, 6) for x in table["keys"].to_pylist()]
+        keys, several = np.concatenate(sent), _unpack(table, "several", bool)
         known, inverse, count = np.unique(keys, return_inverse=True, return_counts=True)
         count[inverse[several]] = 2
         shared, at = count[inverse] > 1, 0
-        for bucket, own in zip(table["bucket"].to_pylist(), table["keys"].to_pylist(), strict=True):
-            size = len(own) // 8
+        for bucket, own in zip(table["bucket"].to_pylist(), sent, strict=True):
+            size = len(own)
             yield _packed(bucket=[bucket], keys=[keys[at : at + size][shared[at : at + size]].tobytes()])
             at += size
 
@@ -147,8 +164,8 @@ def _contents(table: pa.Table, wanted: np.ndarray, parts: int) -> Iterable[pa.Re
         return
     rows, texts = [], []
     for ids, found in _slices(table):
-        at = np.minimum(np.searchsorted(wanted, found.key), len(wanted) - 1)
-        at = np.flatnonzero(wanted[at] == found.key)
+        key = found.key & _ANCHOR_BITS
+        at = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, key), len(wanted) - 1)] == key)
         rows.append(np.rec.fromarrays([found.key[at], found.hash[at], ids[found.owner[at]]], names="key,hash,doc"))
         data = found.block.data.tobytes()
         texts += [data[a:b] for a, b in zip(found.start[at].tolist(), found.end[at].tolist(), strict=True)]
@@ -164,7 +181,7 @@ def _contents(table: pa.Table, wanted: np.ndarray, parts: int) -> Iterable[pa.Re
         own = [texts[i] for i in order[at]]
         yield _packed(part=[int(p)], bucket=[bucket], keys=[rows["key"][at].tobytes()], hashes=[rows["hash"][at].tobytes()],
                       docs=[rows["doc"][at].tobytes()], sizes=[np.array([len(x) for x in own], dtype=np.int32).tobytes()],
-                      texts=[b"".join(own)])
+                      texts=[zstandard.compress(b"".join(own), 3)])
 
 
 def _owners(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
@@ -175,7 +192,7 @@ def _owners(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
     for table in runs(batches, "part"):
         keys, hashes = _unpack(table, "keys", np.uint64), _unpack(table, "hashes", np.uint64)
         docs, sizes = _unpack(table, "docs", np.int64), _unpack(table, "sizes", np.int32).astype(np.int64)
-        data, ends = b"".join(table["texts"].to_pylist()), np.cumsum(sizes)
+        data, ends = b"".join(map(zstandard.decompress, table["texts"].to_pylist())), np.cumsum(sizes)
         order = np.lexsort((docs, hashes, keys))
         fresh = np.ones(len(order), dtype=bool)
         fresh[1:] = (hashes[order[1:]] != hashes[order[:-1]]) | (keys[order[1:]] != keys[order[:-1]])

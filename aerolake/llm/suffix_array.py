@@ -26,9 +26,28 @@ def suffix_array(text: Sequence[int]) -> list[int]:
     before = [-1] * size
     end = size
     while end:
-        start = group[order[end - 1]]
+        i = order[end - 1]
+        start = group[i]
+        if end - start == 1:
+            # Most groups hold one suffix, which moves at most one other.
+            end = start
+            j = i - 1
+            while j >= 0 and group[j] >= start:
+                j = before[j]
+            before[i] = j
+            if j >= 0:
+                old = group[j]
+                left = members[old] - 1
+                if left:
+                    members[old] = left
+                    tail = old + left
+                    other, here = order[tail], place[j]
+                    order[here], place[other] = other, here
+                    order[tail], place[j], group[j] = j, tail, tail
+                    members[tail] = 1
+            continue
         pointed: dict[int, int] = {}
-        for i in order[start:end] if end - start == 1 else sorted(order[start:end]):
+        for i in sorted(order[start:end]):
             j = i - 1
             while j >= 0 and group[j] >= start:
                 j = before[j]
