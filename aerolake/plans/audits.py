@@ -184,7 +184,7 @@ def lake_snapshot_tables(spark: SparkSession, root: str, date: str = "latest"
                          ) -> dict[str, DataFrame]:
     """The audited tables of one lake snapshot as text, as the files hold them.
 
-    Tables without a snapshot for the date are left out; flight columns in the
+    Tables without a snapshot for the date are left out here; flight columns in the
     lake spelling are renamed to the declared names.
     """
     tables = {}
@@ -205,11 +205,17 @@ def lake_snapshot_tables(spark: SparkSession, root: str, date: str = "latest"
 
 def audit_lake_snapshot(spark: SparkSession, root: str, date: str = "latest") -> DataFrame:
     """The quality report over the raw lake files of one snapshot, before any
-    typed load: on text, the type rules also catch values that do not parse."""
+    typed load: on text, the type rules also catch values that do not parse.
+
+    A table without a snapshot is a breach of its own (``tabla_ausente``, one row)
+    and counts as empty, so every link to it is an orphan."""
     tables = lake_snapshot_tables(spark, root, date)
-    keys = {n: k for n, k in KEYS.items() if n in tables}
-    declared = {n: t for n, t in DECLARED.items() if n in tables}
-    references = [r for r in schemas.REFERENCES if r[0] in tables and r[2] in tables]
-    return quality.quality_report(quality.duplicate_keys(tables, keys), keys,
-                                  quality.value_violations(tables, declared),
-                                  quality.orphan_references(tables, references))
+    absent = [t for t in schemas.AUDITED_TABLES if t.name not in tables]
+    for t in absent:
+        tables[t.name] = spark.createDataFrame([], ", ".join(
+            f"`{c}` string" for c in t.column_names))
+    report = quality.quality_report(quality.duplicate_keys(tables, KEYS), KEYS,
+                                    quality.value_violations(tables, DECLARED),
+                                    quality.orphan_references(tables, schemas.REFERENCES))
+    return report.unionByName(spark.createDataFrame(
+        [(t.name, "tabla_ausente", None, 1) for t in absent], report.schema))

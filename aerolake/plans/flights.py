@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from aerolake.functions.labels import day_part, is_delayed, peak_band
 from aerolake.functions.numeric import mean_minutes, percent_of, percentile_minutes
 from aerolake.functions.time import minutes_between, utc_hour
-from aerolake.operators.joins import bounded_broadcast
 from aerolake.operators.stats import distribution_by, percentiles
 from aerolake.sources.tables import read_table
 
@@ -94,9 +93,8 @@ def delay_distribution(vuelo: DataFrame, aerolinea: DataFrame | None,
     if airline_level:
         # A repeated catalog row must not repeat flights: the join feeds every
         # level, not only the airline one.
-        airlines = bounded_broadcast(aerolinea.select(F.col("ruc").alias("ruc_aerolinea"),
-                                                      F.col("nombre").alias("aerolinea"))
-                                     .distinct())
+        airlines = aerolinea.select(F.col("ruc").alias("ruc_aerolinea"),
+                                    F.col("nombre").alias("aerolinea")).distinct()
         flights = flights.join(airlines, "ruc_aerolinea", "left")
         levels.append(("POR AEROLINEA", "aerolinea", None))
     out = distribution_by(flights, "retraso", levels, min_count={"POR AEROLINEA": min_flights},

@@ -33,6 +33,10 @@ INFRASTRUCTURE_TABLES = ("recurso", "incidencia", "incidencia_afecta_recurso",
                          "incidencia_retrasa_vuelo", "asignacion")
 
 
+#: Tables that a flight system may lack.
+OPTIONAL_TABLES = ("asiento", "empleado", "tripulacion", "operativo_tierra", "opera_tripulacion")
+
+
 def run_date(date: str | dt.date | None = None) -> str:
     """The run date as YYYY-MM-DD; today in UTC by default."""
     if date is None:
@@ -58,13 +62,10 @@ def ingest_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: st
 
 
 def source_tables(spark: SparkSession, source_dir: str, names) -> dict[str, DataFrame]:
-    """The named source tables present in ``source_dir`` (absent ones skipped)."""
-    out = {}
-    for name in names:
-        path = f"{source_dir.rstrip('/')}/{name}.parquet"
-        if snapshots.path_exists(spark, path):
-            out[name] = read_table(spark, source_dir, name)
-    return out
+    """The named source tables of ``source_dir``; only ``OPTIONAL_TABLES`` may be absent."""
+    return {name: read_table(spark, source_dir, name) for name in names
+            if name not in OPTIONAL_TABLES
+            or snapshots.path_exists(spark, f"{source_dir.rstrip('/')}/{name}.parquet")}
 
 
 def jdbc_sources(spark: SparkSession, url: str, names, properties: dict[str, str] | None = None,

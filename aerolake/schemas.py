@@ -46,10 +46,6 @@ class Table:
         return T.StructType([T.StructField(c.name, c.dtype, nullable or c.nullable)
                              for c in self.columns])
 
-    def string_struct(self) -> T.StructType:
-        """All-text schema used to read a CSV before typed conversion."""
-        return T.StructType([T.StructField(c.name, T.StringType(), True) for c in self.columns])
-
     def column(self, name: str) -> Column:
         for c in self.columns:
             if c.name == name:

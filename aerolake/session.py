@@ -37,13 +37,16 @@ def build_session(app_name: str = "aerolake", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (local runs and tests), a fresh folder is made and
-    registered as the session's checkpoint folder.
+    When a local session names none, a fresh folder is made and registered as the
+    session's checkpoint folder. On a cluster the setting is required, since executors
+    do not share their own disks.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="aerolake-")
         spark.conf.set("spark.checkpoint.dir", configured)
         spark.sparkContext.setCheckpointDir(configured)
