@@ -1,8 +1,8 @@
-"""Benchmark decontamination: rare word triples lead to passages, which are aligned with the test items.
+"""Benchmark decontamination: shared word triples lead to passages, which are aligned with the test items.
 
-A triple of words is a seed for the test items that hold it, unless it is far more common in the corpus than
-the item's other triples. Around each seed the document's words are aligned with the whole item by the
-Smith-Waterman method, so that edited and paraphrased copies still score.
+Every triple of words is a seed for the test items that hold it, however common it is. Around each seed the
+document's words are aligned with the whole item by the Smith-Waterman method, so that edited and paraphrased
+copies still score. Passages that hold too few of the item's words to score are left out before.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 LEAST_SIMILARITY = 0.5
 #: Bytes of test items that are searched for at once.
 ITEM_BYTES = 32 << 20
+#: Places in test items that the seeds of several texts may lead to at once.
+PLACES = 4_000_000
 
 _LEAKS = "doc_id long, item_id long, similarity double, first_word long, last_word long"
 
@@ -61,6 +63,18 @@ def align(passages: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return best, last
 
 
+def shared_words(passages: np.ndarray, items: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each row pair, at least the number of the item's words that the passage holds.
+
+    Words are compared by a few bits, so some may count without a match, but none is missed.
+    """
+    bits = np.uint64((16 << int(passages.shape[1]).bit_length()) - 1)
+    row = np.arange(len(passages))[:, None]
+    held = np.zeros((len(passages), int(bits) + 1), dtype=bool)
+    held[row, passages & bits] = True
+    return (held[row, items & bits] & (np.arange(items.shape[1]) < sizes[:, None])).sum(1)
+
+
 @dataclass
 class ItemIndex:
     """Seeds of some test items, sorted by hash, with the items and places where each occurs."""
@@ -90,24 +104,15 @@ class ItemIndex:
         found = np.flatnonzero(self.seeds[at] == grams)
         return found, at[found]
 
-    def rare(self, documents: np.ndarray) -> ItemIndex:
-        """Without the places of seeds that far more documents hold than half of the item's seeds.
-
-        The bound follows each item's own median, so an item that leaked into much of the corpus keeps its seeds.
-        """
-        spread = np.repeat(documents, np.diff(self.first_place))
-        usual = pd.Series(spread).groupby(self.items).transform("median").to_numpy()
-        kept = spread <= 10 * usual + 10
-        seed = np.repeat(np.arange(len(self.seeds)), np.diff(self.first_place))[kept]
-        left, first_place = np.unique(seed, return_index=True)
-        return ItemIndex(self.item_ids, self.words, self.first, self.seeds[left],
-                         np.append(first_place, len(seed)), self.items[kept], self.offsets[kept])
-
     def copies(self, texts) -> pd.DataFrame:
         """`text`, `item`, `similarity` and first and last word of the best copy of each item in each text."""
         words, first, grams, place = word_grams(texts)
         at, seed = self.hits(grams)
         counts = np.diff(self.first_place)[seed]
+        if counts.sum() > PLACES and len(texts) > 1:
+            half = len(texts) // 2
+            later = self.copies(texts[half:])
+            return pd.concat([self.copies(texts[:half]), later.assign(text=later["text"] + half)], ignore_index=True)
         posting = np.repeat(self.first_place[seed] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         at = np.repeat(place[at], counts)
         item = self.items[posting]
@@ -134,6 +139,8 @@ class ItemIndex:
             if len(part):
                 passages = _padded(words, low[part], high[part], 1)
                 wanted = _padded(self.words, self.first[item[part]], self.first[item[part] + 1], 2)
+                able = shared_words(passages, wanted, size[part]) >= LEAST_SIMILARITY * size[part]
+                part, passages, wanted = part[able], passages[able], wanted[able]
                 score[part], last[part] = align(passages, wanted)
                 good = np.flatnonzero(score[part] >= LEAST_SIMILARITY * MATCH * size[part])
                 if len(good):
@@ -151,33 +158,17 @@ def _padded(words: np.ndarray, low: np.ndarray, high: np.ndarray, filler: int) -
     return np.where(at < high[:, None], words[np.minimum(at, len(words) - 1)], np.uint64(filler))
 
 
-def item_indexes(documents: DataFrame, benchmark: DataFrame) -> Iterable[ItemIndex]:
+def item_indexes(benchmark: DataFrame) -> Iterable[ItemIndex]:
     """Indexes that together hold all test items, each of about 32 MB of text at most.
 
-    Rarity is counted over all documents. Items under three words and null texts are not searched for.
+    Items under three words and null texts are not searched for.
     """
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = total // ITEM_BYTES + 1
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow().to_pandas().sort_values(["item_id", "text"])
-        index = ItemIndex.of(rows["item_id"].to_numpy(), rows["text"].tolist())
-        shared = documents.sparkSession.sparkContext.broadcast(index)
-
-        def count(frames, shared=shared):
-            total = np.zeros(len(shared.value.seeds), dtype=np.int64)
-            for block in text_blocks(frames):
-                _, first, grams, place = word_grams(block["text"].tolist())
-                at, seed = shared.value.hits(grams)
-                text = np.searchsorted(first, place[at], "right") - 1
-                total += np.bincount(np.unique(text * len(total) + seed) % max(len(total), 1), minlength=len(total))
-            seen = np.flatnonzero(total)
-            yield pd.DataFrame({"seed": seen, "n": total[seen]})
-
-        counts = documents.select("text").mapInPandas(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-        spread = np.zeros(len(index.seeds), dtype=np.int64)
-        spread[counts["seed"].to_numpy(dtype=np.int64)] = counts["n"]
-        yield index.rare(spread)
+        yield ItemIndex.of(rows["item_id"].to_numpy(), rows["text"].tolist())
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -186,7 +177,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Words are counted from 0 in the lower-cased text. Repeated test items are reported once per `item_id`.
     """
     found = None
-    for index in item_indexes(documents, benchmark):
+    for index in item_indexes(benchmark):
         shared = documents.sparkSession.sparkContext.broadcast(index)
 
         def search(frames, shared=shared):
@@ -206,7 +197,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no copy of a test item, with all their columns."""
     kept = documents
-    for index in item_indexes(documents, benchmark):
+    for index in item_indexes(benchmark):
         shared = documents.sparkSession.sparkContext.broadcast(index)
 
         def clean(texts, shared=shared):

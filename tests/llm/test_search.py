@@ -79,6 +79,18 @@ def test_leaks_survive_edits(spark, docs):
     assert find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_are_found_however_many_documents_hold_them(spark):
+    item = words(5, 20)
+    # Made-up edits: every fifth word differs, so fewer than half of the word triples remain.
+    edited = " ".join("other" if i % 5 == 4 else word for i, word in enumerate(item))
+    docs = spark.createDataFrame([(i, " ".join(words(100 + i, 30)) + " " + edited) for i in range(50)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = find_leaks(docs, items).collect()
+    assert sorted(r["doc_id"] for r in found) == list(range(50))
+    assert all(r["first_word"] == 30 and r["similarity"] > 0.7 for r in found)
+    assert without_leaks(docs, items).count() == 0
+
+
 def test_top_k_is_exact_with_ties_and_bad_vectors(spark):
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in rng.integers(-2, 3, 4) / 8]) for i in range(300)]
