@@ -1,78 +1,80 @@
 """Probabilistic suffix tree: a language model over bytes with contexts of variable length.
 
-A context of up to five bytes becomes a state where the distribution of the next byte after it differs from
+A context of up to seven bytes becomes a state where the distribution of the next byte after it differs from
 that after its longest shorter state, by a divergence test over the counts of the whole corpus. Each state's
-distribution is smoothed with the shorter state's, the more so the more different bytes follow it, and a byte is scored from the longest state that ends the
-text before it.
+distribution is smoothed with the shorter state's, the more so the more different bytes follow it, and a byte is
+scored from the longest state that ends the text before it.
+
+Contexts that end in the same three bytes form a branch. A branch needs only the states of up to two bytes
+besides its own counts, so branches grow apart from each other and the whole tree is never in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from aerolake.llm.text import CHUNK_BYTES, SEPARATOR, HashedText, text_blocks
+from aerolake.llm.text import CHUNK_BYTES, SEPARATOR, HashedText, mix
 
-DEPTH = 5
-#: A context must make up this share of all positions, which bounds the tree to 500,000 states per length.
-LEAST_SHARE = 2e-6
+#: A code holds the byte to predict and its context in 64 bits.
+DEPTH = 7
+#: Longest contexts of the trunk, which all branches share.
+TRUNK = 2
+#: Branches are dealt into so many groups.
+BRANCHES = 1024
+#: A context seen once says nothing about a distribution.
+LEAST_COUNT = 2
 #: Divergence from the shorter state, in nats over all occurrences, from which a context is kept.
 LEAST_DIVERGENCE = 6.0
 
 
-def context_codes(block: HashedText) -> tuple[np.ndarray, np.ndarray]:
-    """One code per byte to predict, and the index of each text's first code.
+def spelled_texts(block: HashedText) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes to predict, and the index of each text's first one (one more at the end).
 
-    Words are spelled out with one space between them and an end mark after the last. The lowest byte of a
-    code is the byte to predict, the next higher ones are those before it, nearest first; bytes of an earlier
-    text are left out.
+    Words are spelled out with one space between them and an end mark after the last.
     """
     data = block.data
     chunk = CHUNK_BYTES[data]
     keep = chunk | (data == SEPARATOR)
     keep[:-1] |= chunk[1:]
-    spelled = np.where(chunk | (data == SEPARATOR), data, 32)[keep]
+    spelled = np.where(chunk | (data == SEPARATOR), data, np.uint8(32))[keep]
     leading = (spelled == 32) & (np.concatenate(([SEPARATOR], spelled[:-1])) == SEPARATOR)
-    spelled = spelled[~leading].astype(np.uint64)
-    codes, alive = spelled.copy(), np.ones(len(spelled), dtype=bool)
+    spelled = spelled[~leading]
+    return spelled, np.concatenate(([0], np.flatnonzero(spelled == SEPARATOR) + 1))
+
+
+def context_codes(spelled: np.ndarray) -> np.ndarray:
+    """One code per byte to predict.
+
+    The lowest byte of a code is the byte to predict, the next higher ones are those before it, nearest first;
+    bytes of an earlier text are left out.
+    """
+    codes, alive = spelled.astype(np.uint64), np.ones(len(spelled), dtype=bool)
     for step in range(1, DEPTH + 1):
-        before = np.full(len(spelled), SEPARATOR, dtype=np.uint64)
+        before = np.full(len(spelled), SEPARATOR, dtype=np.uint8)
         before[step:] = spelled[:-step]
-        codes |= np.where(alive, before, np.uint64(0)) << np.uint64(8 * step)
+        codes |= (before * alive).astype(np.uint64) << np.uint64(8 * step)
         alive &= before != SEPARATOR
-    ends = np.flatnonzero(spelled == SEPARATOR)
-    return codes, np.concatenate(([0], ends[:-1] + 1))
+    return codes
+
 
+def shortened(codes: np.ndarray, depth: int) -> np.ndarray:
+    """The codes with only the nearest `depth` bytes of context."""
+    return codes & np.uint64((1 << 8 * (depth + 1)) - 1)
 
-def count_codes(texts: DataFrame) -> DataFrame:
-    """Occurrences (`n`) of every `code` in the column `text`, over all rows."""
 
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        codes, inverse = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-        return codes, np.bincount(inverse, np.concatenate([p[1] for p in parts]), len(codes)).astype(np.int64)
+def branches(codes: np.ndarray) -> np.ndarray:
+    """Number of the group that holds each code's branch."""
+    return (mix(shortened(codes, TRUNK + 1) >> np.uint64(8)) % np.uint64(BRANCHES)).astype(np.int64)
 
-    def count(frames: Iterable[pd.DataFrame]):
-        parts, waiting = [], 0
-        for block in text_blocks(frames):
-            codes = context_codes(HashedText(block["text"].tolist(), lower=False, ascii_lower=True))[0]
-            parts.append(np.unique(codes, return_counts=True))
-            waiting += len(parts[-1][0])
-            if waiting > 4_000_000:
-                parts = [merged(parts)]
-                waiting = len(parts[0][0])
-                if waiting > 2_000_000:
-                    yield pd.DataFrame({"code": parts[0][0].astype(np.int64), "n": parts[0][1]})
-                    parts, waiting = [], 0
-        if parts:
-            codes, counts = merged(parts)
-            yield pd.DataFrame({"code": codes.astype(np.int64), "n": counts})
 
-    return texts.select("text").mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+def summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order, with the sums of their counts."""
+    order = np.argsort(codes)
+    codes = codes[order]
+    first = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1]))) if len(codes) else order
+    return codes[first], np.add.reduceat(counts[order], first) if len(codes) else counts
 
 
 @dataclass
@@ -88,7 +90,7 @@ class SuffixTree:
         """Base-10 logarithm of each coded byte's probability in its context."""
         total, open_ = np.zeros(len(codes)), np.arange(len(codes))
         for depth in range(len(self.states) - 1, -1, -1):
-            code = codes[open_] & np.uint64((1 << 8 * (depth + 1)) - 1)
+            code = shortened(codes[open_], depth)
             state, is_state = _find(self.states[depth], code >> np.uint64(8))
             step, known = _find(self.codes[depth], code)
             known &= is_state
@@ -98,6 +100,38 @@ class SuffixTree:
             open_ = open_[~known]
         return total
 
+    def grown(self, codes: np.ndarray, counts: np.ndarray, depth: int) -> SuffixTree:
+        """A tree with the states of up to `depth` bytes that these counts of distinct codes support."""
+        tree = SuffixTree(list(self.states), list(self.backoff), list(self.codes), list(self.logs))
+        for length in range(len(tree.states), depth + 1):
+            code, count = summed(shortened(codes, length), counts)
+            tree._add_states(code, count.astype(float))
+        return tree
+
+    def _add_states(self, code: np.ndarray, count: np.ndarray) -> None:
+        states, of = np.unique(code >> np.uint64(8), return_inverse=True)
+        often = (np.bincount(of, count, len(states)) >= LEAST_COUNT)[of] & (count > 0)
+        code, count = code[often], count[often]
+        states, of = np.unique(code >> np.uint64(8), return_inverse=True)
+        total = np.bincount(of, count, len(states))
+        shorter = 10 ** self.log_probability(code)
+        divergence = np.bincount(of, count * np.log(np.maximum(count / total[of] / shorter, 1e-300)), len(states))
+        novelty = np.bincount(of, minlength=len(states)).astype(float)
+        kept = divergence >= LEAST_DIVERGENCE
+        self.states.append(states[kept])
+        self.backoff.append(np.log10(novelty / (total + novelty))[kept])
+        logs = np.log10((count + novelty[of] * shorter) / (total + novelty)[of])
+        self.codes.append(code[kept[of]])
+        self.logs.append(logs[kept[of]])
+
+
+def trunk(codes: np.ndarray, counts: np.ndarray) -> SuffixTree:
+    """The states of up to two bytes. The root knows every byte value, so any text has a positive probability."""
+    share = 1 + np.bincount(shortened(codes, 0).astype(np.int64), counts, 256)
+    root = SuffixTree([np.zeros(1, dtype=np.uint64)], [np.zeros(1)], [np.arange(256, dtype=np.uint64)],
+                      [np.log10(share / share.sum())])
+    return root.grown(codes, counts, TRUNK)
+
 
 def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(values):
@@ -106,65 +140,15 @@ def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, values[at] == wanted
 
 
-def fit_suffix_tree(counts: DataFrame) -> SuffixTree:
-    """Grow the tree from the counts of all codes; only contexts frequent enough to be states reach the driver."""
-    positions = counts.agg(F.sum("n")).first()[0] or 0
-    least = max(2, int(positions * LEAST_SHARE))
-    by_length = counts.select("n", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"), "code").select(
-        "n", "depth", F.expr("code & (shiftleft(1L, 8 * (depth + 1)) - 1)").alias("code"))
-    frequent = (
-        by_length.groupBy("depth", "code").agg(F.sum("n").alias("n"))
-        .groupBy("depth", F.shiftright("code", 8).alias("context"))
-        .agg(F.sum("n").alias("total"), F.collect_list(F.struct("code", "n")).alias("next"))
-        .where((F.col("total") >= least) | (F.col("depth") == 0))
-        .select("depth", "total", F.explode("next").alias("next")).select("depth", "total", "next.code", "next.n")
-        .toArrow().to_pandas()
-    )
-    tree = SuffixTree()
-    # The root knows every byte value, so any text has a positive probability.
-    root = frequent[frequent["depth"] == 0]
-    share = np.ones(256)
-    share[root["code"].to_numpy(dtype=np.int64)] += root["n"]
-    tree.states.append(np.zeros(1, dtype=np.uint64))
-    tree.backoff.append(np.zeros(1))
-    tree.codes.append(np.arange(256, dtype=np.uint64))
-    tree.logs.append(np.log10(share / share.sum()))
-    for depth in range(1, DEPTH + 1):
-        rows = frequent[frequent["depth"] == depth].sort_values("code")
-        code = rows["code"].to_numpy().astype(np.uint64)
-        count, total = rows["n"].to_numpy(dtype=float), rows["total"].to_numpy(dtype=float)
-        shorter = 10 ** tree.log_probability(code)
-        states, first, of = np.unique(code >> np.uint64(8), return_index=True, return_inverse=True)
-        divergence = np.bincount(of, count * np.log(np.maximum(count / total / shorter, 1e-300)), len(states))
-        novelty = np.bincount(of, minlength=len(states)).astype(float)
-        kept = divergence >= LEAST_DIVERGENCE
-        tree.states.append(states[kept])
-        tree.backoff.append(np.log10(novelty / (total[first] + novelty))[kept])
-        rows_kept = kept[of]
-        tree.codes.append(code[rows_kept])
-        tree.logs.append(np.log10((count + novelty[of] * shorter) / (total + novelty[of]))[rows_kept])
-    return tree
-
-
-class TextScorer:
-    """Scores texts with a tree, remembering the codes seen so far."""
-
-    def __init__(self, tree: SuffixTree, memory: int = 1_000_000) -> None:
-        self.tree, self.memory = tree, memory
-        self.codes, self.logs = np.zeros(0, dtype=np.uint64), np.zeros(0)
-
-    def scores(self, block: HashedText) -> np.ndarray:
-        codes, first = context_codes(block)
-        distinct, inverse = np.unique(codes, return_inverse=True)
-        at, known = _find(self.codes, distinct)
-        logs = np.zeros(len(distinct))
-        logs[known] = self.logs[at[known]]
-        logs[~known] = self.tree.log_probability(distinct[~known])
-        if (~known).any():
-            if len(self.codes) > self.memory:
-                self.codes, self.logs = distinct, logs
-            else:
-                place = np.searchsorted(self.codes, distinct[~known])
-                self.codes = np.insert(self.codes, place, distinct[~known])
-                self.logs = np.insert(self.logs, place, logs[~known])
-        return np.add.reduceat(logs[inverse], first)
+def text_scores(texts: list[bytes], codes: np.ndarray, logs: np.ndarray, size: int = 1 << 20) -> np.ndarray:
+    """Sum of the logarithms of each spelled text's codes; `codes` is sorted and holds all of them."""
+    lengths = np.array([len(text) for text in texts], dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // size)) + 1
+    scores = []
+    for low, high in zip([0, *cuts], [*cuts, len(texts)], strict=True):
+        if high > low:
+            own = context_codes(np.frombuffer(b"".join(texts[low:high]), dtype=np.uint8))
+            distinct, inverse = np.unique(own, return_inverse=True)
+            first = np.cumsum(lengths[low:high]) - lengths[low:high]
+            scores.append(np.add.reduceat(logs[np.searchsorted(codes, distinct)][inverse], first))
+    return np.concatenate(scores) if scores else np.zeros(0)

@@ -55,3 +55,14 @@ def test_word_counts_match_brute_force(spark):
         base = sum(log10((counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1))) for t in own)
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), sum(counts[t] > 0 for t in own), total)
         assert abs(row["base_score"] - base) < 1e-9 and row["score"] < 0
+
+
+def test_contexts_count_however_large_the_corpus(spark):
+    rows = [(0, "a" * 7_000_000, False)]
+    rows += [(i, "1bcdefx" if i % 2 else "2bcdefy", False) for i in range(1, 25)]
+    rows += [(100, "1bcdefx", True), (101, "1bcdefy", True)]
+    found = {r["doc_id"]: r["score"] for r in score_documents(
+        spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert found[100] > -2
+    # Only the sixth byte back tells which byte follows.
+    assert found[100] - found[101] > 1
