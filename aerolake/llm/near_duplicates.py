@@ -160,13 +160,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             sums[some] = total.view(np.int64)
             for at, row in zip(some, values, strict=True):
                 shown[at] = row.tobytes()
-            yield pd.DataFrame({"doc_id": block["doc_id"].to_numpy(), "shingles": sums, "signature": shown})
+            yield pd.DataFrame({"doc_id": block["doc_id"].to_numpy(), "text_hash": block["text_hash"].to_numpy(),
+                                "shingles": sums, "signature": shown})
 
+    text_hash = F.xxhash64("text").alias("text_hash")
     signed = stored(
-        documents.select("doc_id", "text").mapInPandas(sign, "doc_id long, shingles long, signature binary"), "signatures")
-    classes = signed.where("shingles is not null and doc_id is not null").groupBy("shingles").agg(
-        F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
-    classes = stored(classes, "classes")
+        documents.select("doc_id", "text", text_hash).mapInPandas(
+            sign, "doc_id long, text_hash long, shingles long, signature binary"), "signatures")
+    # A class is known by its shingles: rows of one doc_id may hold different texts.
+    classes = signed.where("shingles is not null and doc_id is not null").groupBy(F.col("shingles").alias("id")).agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("shown"), F.count("*").alias("copies"),
+        F.first("signature").alias("signature"))
+    classes = stored(classes.select("id", "shown.*", "copies", "signature"), "classes")
 
     def bands(batches: Iterable[pa.RecordBatch]):
         for batch in batches:
@@ -200,9 +205,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             yield pd.DataFrame({"id": block["id"], "group_id": block["group_id"], "copies": block["copies"], "shingles": [
                 shingles[low:high].tobytes() for low, high in zip(first[:-1], first[1:], strict=True)]})
 
-    asked = candidates.join(classes.select("id", "copies"), "id")
-    sets = documents.select(F.col("doc_id").alias("id"), "text").join(asked, "id").dropDuplicates(["id"]).mapInPandas(
-        shingle, "id long, group_id long, copies long, shingles binary")
+    asked = candidates.join(classes.select("id", "doc_id", "text_hash", "copies"), "id")
+    sets = documents.select("doc_id", "text", text_hash).join(asked, ["doc_id", "text_hash"]).dropDuplicates(
+        ["doc_id", "text_hash"]).mapInPandas(shingle, "id long, group_id long, copies long, shingles binary")
     sets = stored(sets, "shingles")
 
     def verify(batches: Iterable[pa.RecordBatch]):
@@ -226,11 +231,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         verify, "a long, b long, links long"), "links")
     groups = linked_groups(verified.where("a != b"))
     links = verified.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
-    summary = classes.select("id", "shingles", "copies").join(groups, "id", "left").join(links, "id", "left")
-    return signed.select("doc_id", "shingles").join(summary, "shingles", "left").select(
+    copies = classes.select("id", F.col("doc_id").alias("copy_of"), "copies")
+    smallest = groups.join(copies, "id").groupBy("group_id").agg(F.min("copy_of").alias("class_id"))
+    summary = copies.join(groups.join(smallest, "group_id"), "id", "left").join(links, "id", "left")
+    return signed.select("doc_id", F.col("shingles").alias("id")).join(summary, "id", "left").select(
         "doc_id",
-        F.coalesce("group_id", "id", "doc_id").alias("class_id"),
-        F.coalesce("id", "doc_id").alias("copy_of"),
+        F.coalesce("class_id", "copy_of", "doc_id").alias("class_id"),
+        F.coalesce("copy_of", "doc_id").alias("copy_of"),
         (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
     )
 

@@ -69,6 +69,13 @@ def test_near_duplicates_link_edited_copies(docs):
     assert len(shingle_sets(["a b", "", "a b c d e f"])[0]) == 3
 
 
+def test_different_texts_of_one_id_keep_their_links(spark):
+    first, second = words(11, 80), words(12, 80)
+    rows = [(1, first), (5, [*first, "more"]), (5, second), (6, [*second, "more"])]
+    found = near_duplicates(spark.createDataFrame([(i, " ".join(x)) for i, x in rows], "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["class_id"], r["n_links"]) for r in found) == [(1, 1, 1), (5, 1, 1), (5, 5, 1), (6, 5, 1)]
+
+
 def test_leaks_survive_edits(spark, docs):
     item = words(1, 80)[:20]
     item[7] = "other"
