@@ -161,7 +161,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
             away = _distances(_lengthened(_matrix(batch.column("vector"), size), longest), pivots)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(away))], names=["query_id", "query", "away"])
 
-    asked = queries.select("vec_id", "vector").mapInArrow(reach, "query_id long, query array<long>, away array<double>")
+    # Repeated rows of a query would each find the same matches.
+    asked = queries.groupBy("vec_id").agg(F.min("vector").alias("vector")).mapInArrow(reach, "query_id long, query array<long>, away array<double>")
     annuli = blocks.select("block", "pivot", "low", "high")
     per_pivot = asked.select("query_id", "query", F.posexplode("away").alias("pivot", "distance"))
     gap = F.greatest(F.col("low") - F.col("distance"), F.col("distance") - F.col("high"), F.lit(0.0))

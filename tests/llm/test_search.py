@@ -111,6 +111,13 @@ def test_top_k_is_exact_with_ties_and_bad_vectors(spark):
         assert [(-r["score"], r["vec_id"]) for r in found if r["query_id"] == query] == best
 
 
+def test_repeated_queries_keep_all_ranks(spark):
+    vectors = spark.createDataFrame([(i, [i, 1]) for i in range(30)], "vec_id long, vector array<long>")
+    query = vectors.where("vec_id = 3")
+    found = top_k(vectors, query.unionAll(query)).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == list(range(29, 19, -1))
+
+
 def test_packing_keeps_every_token_in_order(docs):
     pieces = pack_documents(docs, read_ranks()).toPandas()
     assert pieces.groupby("sequence_id")["length"].sum().max() <= 2048
