@@ -194,6 +194,14 @@ def table_row_counts(tables: Mapping[str, DataFrame], labels: Mapping[str, str])
     return _union(frames).orderBy("tabla")
 
 
+def row_rules(df: DataFrame, table: schemas.Table) -> list[tuple[str, str, Column]]:
+    """(column, rule, violation predicate) of every value rule a row can break:
+    'nulo' for missing required values, then the type rules."""
+    missing = [(c.name, "nulo", _missing(df, c.name)) for c in table.columns if not c.nullable]
+    return missing + [(c.name, rule, broken) for c in table.columns
+                      for rule, broken in _type_rules(df, c)]
+
+
 def value_violations(tables: Mapping[str, DataFrame],
                      declared: Mapping[str, schemas.Table]) -> DataFrame:
     """Missing required values and type breaches from one pass over each table:
@@ -205,10 +213,7 @@ def value_violations(tables: Mapping[str, DataFrame],
     frames = []
     for name, table in declared.items():
         df = tables[name]
-        checks = [(c.name, "nulo", _missing(df, c.name)) for c in table.columns
-                  if not c.nullable]
-        for column in table.columns:
-            checks += [(column.name, rule, pred) for rule, pred in _type_rules(df, column)]
+        checks = row_rules(df, table)
         if not checks:
             continue
         # Each count is named "<rule>:<column>" and the names become rows.
