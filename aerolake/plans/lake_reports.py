@@ -16,15 +16,23 @@ from aerolake import schemas
 from aerolake.plans import fees, flights, incidents, views
 from aerolake.plans.catalog import create_views, register_lake
 from aerolake.sources.csv import read_csv_text
-from aerolake.sources.snapshots import read_snapshot, resolve_date, snapshot_path
+from aerolake.sources.snapshots import read_snapshot, resolve_date, snapshot_dates, snapshot_path
 
 FLIGHT_RENAMES = dict(schemas.FLIGHT_LAKE_SPELLING)
 
 
 def lake_table(spark: SparkSession, root: str, name: str, date: str = "latest") -> DataFrame:
-    """One lake table, typed leniently, under its canonical column names."""
+    """One lake table, typed leniently, under its canonical column names.
+
+    Ingestion writes no files for an empty passenger table. So a table without files
+    for a given date is empty if the flight system was copied on that date.
+    """
+    table = schemas.ALL_TABLES[name]
+    if (date != "latest" and date not in snapshot_dates(spark, root, table.system, name)
+            and date in snapshot_dates(spark, root, "ms2", "vuelo")):
+        return spark.createDataFrame([], table.struct())
     renames = FLIGHT_RENAMES if name == "vuelo" else None
-    return read_snapshot(spark, root, schemas.ALL_TABLES[name], date, renames, fail_fast=False)
+    return read_snapshot(spark, root, table, date, renames, fail_fast=False)
 
 
 def _incidents_as_text(spark: SparkSession, root: str, date: str) -> DataFrame:
