@@ -17,14 +17,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_timestamp(c) -> Column:
+def parse_timestamp(c, fractions: bool = False) -> Column:
     """ISO text in either source form to a UTC instant.
 
     Null, empty or blank text, and text in any other form, give null. The offset
-    in the text fixes the instant, so the session time zone plays no part.
+    in the text fixes the instant, so the session time zone plays no part. With
+    ``fractions`` the seconds may have six decimals.
     """
     text = _col(c)
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in ISO_FORMS])
+    forms = [f.replace("ss", "ss[.SSSSSS]") if fractions else f for f in ISO_FORMS]
+    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in forms])
 
 
 def utc_wall_clock(c) -> Column:
@@ -44,9 +46,18 @@ def utc_hour(c) -> Column:
     return F.hour(utc_wall_clock(c))
 
 
-def format_iso_utc(c) -> Column:
-    """Instant as 'yyyy-MM-ddTHH:mm:ssZ' in UTC; fractions of a second dropped."""
-    return F.date_format(utc_wall_clock(c), ISO_UTC_OUT)
+def format_iso_utc(c, fractions: bool = False) -> Column:
+    """Instant as 'yyyy-MM-ddTHH:mm:ssZ' in UTC.
+
+    Fractions of a second are dropped, or with ``fractions`` written as six
+    decimals where there are any.
+    """
+    wall = utc_wall_clock(c)
+    whole = F.date_format(wall, ISO_UTC_OUT)
+    if not fractions:
+        return whole
+    exact = F.date_format(wall, ISO_UTC_OUT.replace("ss", "ss.SSSSSS"))
+    return F.when(_micros(c) % 1_000_000 != 0, exact).otherwise(whole)
 
 
 def minutes_between(start, end, whole: bool = False) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake import schemas
-from aerolake.functions.text import scrub_delimiter_col
+from aerolake.functions import text
 
 
 def flatten_variants(df: DataFrame, parent: Sequence[str],
@@ -105,12 +105,12 @@ def reconcile_flight_spelling(vuelo: DataFrame) -> DataFrame:
 def scrub_delimiter(df: DataFrame, columns: Sequence[str], delimiter: str = ",",
                     replacement: str = ";") -> DataFrame:
     """Replace the delimiter inside free-text columns; length is unchanged."""
-    return df.withColumns({c: scrub_delimiter_col(c, delimiter, replacement) for c in columns})
+    return df.withColumns({c: text.scrub_delimiter_col(c, delimiter, replacement) for c in columns})
 
 
 def blank_to_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Empty text as null in the given columns."""
-    return df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in columns})
+    return df.withColumns({c: text.blank_to_null(c) for c in columns})
 
 
 def flatten_infrastructure(recursos: DataFrame, incidencias: DataFrame,

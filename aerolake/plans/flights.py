@@ -93,8 +93,8 @@ def delay_distribution(vuelo: DataFrame, aerolinea: DataFrame | None,
     if airline_level:
         # A repeated catalog row must not repeat flights: the join feeds every
         # level, not only the airline one.
-        airlines = aerolinea.select(F.col("ruc").alias("ruc_aerolinea"),
-                                    F.col("nombre").alias("aerolinea")).distinct()
+        airlines = aerolinea.groupBy(F.col("ruc").alias("ruc_aerolinea")).agg(
+            F.min("nombre").alias("aerolinea"))
         flights = flights.join(airlines, "ruc_aerolinea", "left")
         levels.append(("POR AEROLINEA", "aerolinea", None))
     out = distribution_by(flights, "retraso", levels, min_count={"POR AEROLINEA": min_flights},

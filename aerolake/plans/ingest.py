@@ -158,8 +158,13 @@ def ingest_lake_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def write_csv_snapshot(spark: SparkSession, df: DataFrame, root: str, system: str, table: str,
                        date: str, on_empty: str = "header") -> DataFrame:
-    """Write one dated snapshot and return it read back under the declared schema."""
-    snapshots.write_snapshot(df, root, system, table, date, on_empty)
+    """Write one dated snapshot and return it read back under the declared schema.
+
+    An empty table that is skipped has no file to read and comes back empty.
+    """
+    _, path = snapshots.write_snapshot(df, root, system, table, date, on_empty)
+    if path is None:
+        return spark.createDataFrame([], schemas.ALL_TABLES[table].struct())
     return snapshots.read_snapshot(spark, root, schemas.ALL_TABLES[table], date)
 
 

@@ -50,8 +50,8 @@ class LoadError(ValueError):
 def to_csv_text(df: DataFrame) -> DataFrame:
     """Columns as the text the lake files hold.
 
-    Booleans become 1/0, timestamps ISO-8601 UTC text ('...T...Z'), decimals
-    plain text; other types use Spark's text form.
+    Booleans become 1/0, timestamps ISO-8601 UTC text ('...T...Z', with decimals
+    where a second is not whole), decimals plain text; other types use Spark's text form.
     """
     cols = []
     for f in df.schema.fields:
@@ -59,7 +59,7 @@ def to_csv_text(df: DataFrame) -> DataFrame:
         if isinstance(f.dataType, T.BooleanType):
             c = F.when(c, "1").when(~c, "0")
         elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            c = format_iso_utc(c)
+            c = format_iso_utc(c, fractions=True)
         else:
             c = c.cast("string")
         cols.append(c.alias(f.name))
@@ -92,7 +92,7 @@ def _typed(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
     if isinstance(dtype, T.StringType):
         return raw, F.lit(True)
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        v = parse_timestamp(raw)
+        v = parse_timestamp(raw, fractions=True)
     elif isinstance(dtype, T.BooleanType):
         v = (F.when(raw == F.lit("1"), F.lit(True)).when(raw == F.lit("0"), F.lit(False))
              .otherwise(raw.try_cast("boolean")))
@@ -152,19 +152,22 @@ def read_csv_table(spark: SparkSession, path: str, table: schemas.Table,
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Scan with column types inferred from all values, as a lake crawler does.
 
-    Columns of whole numbers become bigint (so all-digit text ids such as a tax id
-    become numbers), and those of ISO-8601 times in either form timestamps.
-    Anything else stays text, as it was written.
+    A column whose values are all whole numbers of up to 18 digits becomes bigint
+    (so all-digit text ids such as a tax id become numbers), one whose values are
+    all ISO-8601 times in either source form a timestamp. Anything else stays
+    text, as it was written, and so does a column without values.
     """
-    opts = {k: v for k, v in CSV_READ_OPTIONS.items() if k != "mode"}
-    df = spark.read.options(**opts).option("inferSchema", "true").csv(path)
-    found = T.StructType()
-    for field in df.schema.fields:
-        if isinstance(field.dataType, (T.IntegerType, T.LongType)):
-            kind = T.LongType()
-        elif isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
-            kind = T.TimestampType()
-        else:
-            kind = T.StringType()
-        found.add(field.name, kind)
-    return spark.read.options(**opts).schema(found).csv(path)
+    text = read_csv_text(spark, path)
+    kinds = {"number": lambda c: F.col(c).rlike(r"^[+-]?[0-9]{1,18}$"),
+             "time": lambda c: parse_timestamp(F.col(c)).isNotNull()}
+    fits = text.agg(*[F.bool_and(F.when(F.col(f"`{c}`").isNotNull(), fit(f"`{c}`"))).alias(f"{kind}{i}")
+                      for i, c in enumerate(text.columns) for kind, fit in kinds.items()]).first()
+    typed = []
+    for i, name in enumerate(text.columns):
+        column = F.col(f"`{name}`")
+        if fits[f"number{i}"]:
+            column = column.cast("bigint")
+        elif fits[f"time{i}"]:
+            column = parse_timestamp(column)
+        typed.append(column.alias(name))
+    return text.select(*typed)
