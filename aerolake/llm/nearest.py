@@ -32,11 +32,11 @@ _BLOCKS = "block string, pivot int, low double, high double, ids binary, vectors
 def whole_vectors(vectors: DataFrame) -> DataFrame:
     """`vec_id` and `vector`: every component times 1024, rounded down. Incomplete vectors are left out.
 
-    That is, null vectors and those that hold a null, NaN or infinite component. Shorter vectors count as
+    That is, null vectors and those that hold a null, NaN or infinite component, and rows with a null id. Shorter vectors count as
     padded with zeros.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.where(F.col("embedding").isNotNull() & finite).select(
+    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE)).alias("vector"))
 
 
@@ -137,7 +137,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `score` of each query's k highest inner products, ties to the smaller id.
 
     Both inputs have `vec_id` and whole-number `vector`; rows with the query's own id are not matched. With
-    fewer than k others, all are returned.
+    fewer than k others, all are returned. A repeated query counts once; a repeated candidate is a match per row.
     """
     spark = vectors.sparkSession
     shape = vectors.agg(F.max(F.size("vector")).alias("size"), F.max(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import deque
 from collections.abc import Iterator
 
@@ -31,6 +32,8 @@ SENTENCE_PENALTY, WORD_PENALTY = 16.0, 96.0
 
 #: The vocabulary's rule for cutting text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space in the sense of that rule, which excludes the separators 28 to 31.
+LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
@@ -42,6 +45,24 @@ def load_encoding(ranks: bytes) -> tiktoken.Encoding:
                              special_tokens={"<|endoftext|>": len(tokens)})
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text of any kind; a special token's string gives that token.
+
+    The rule for cutting text gives up on very long white space. All of it but the last character is one piece,
+    which can be merged on its own.
+    """
+    try:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        parts, done = [], 0
+        for blank in LONG_BLANKS.finditer(text):
+            end = blank.end() - (blank.end() < len(text))
+            parts.append(encoding.encode_to_numpy(text[done : blank.start()], allowed_special="all"))
+            parts.append(np.array(encoding._encode_single_piece(text[blank.start() : end]), dtype=np.uint32))
+            done = end
+        return np.concatenate([*parts, encoding.encode_to_numpy(text[done:], allowed_special="all")])
+
+
 def sentence_ends(encoding: tiktoken.Encoding) -> np.ndarray:
     """For every token, whether its last character ends a sentence or line."""
     found = np.zeros(encoding.n_vocab, dtype=bool)
@@ -107,7 +128,7 @@ class Packer:
         self.size = 0
 
     def add(self, doc_id, text: str | None) -> None:
-        ids = np.append(self.encoding.encode_to_numpy(text or "", allowed_special="all"), END_OF_DOCUMENT)
+        ids = np.append(encode(self.encoding, text or ""), END_OF_DOCUMENT)
         self.parts.append(ids.astype("<u4"))
         self.documents.append(doc_id)
         self.size += len(ids)
@@ -145,7 +166,8 @@ def pack_documents(documents: DataFrame, ranks: bytes) -> DataFrame:
     end-of-document token. Returns one row per piece: `doc_id`, `start` (tokens of the document before it),
     `length`, `doc_tokens`, `sequence_id`, `offset` in the sequence, and `ids` (little-endian 32-bit).
     A sequence shorter than 2048 is to be padded, unless its length is a power of two. Repeated rows are
-    packed as documents of their own; other input columns are ignored.
+    packed as documents of their own; other input columns are ignored; an empty table gives no rows. Very long
+    texts are tokenized whole and cut like others.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

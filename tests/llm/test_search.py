@@ -142,3 +142,9 @@ def test_url_rules_and_reputation(spark):
     assert found == {0: ("a.example.net", "/en/1", "example.net/en/", "allow"), 1: ("a.net", "/", "net/", "block"),
                      2: ("bad.example.org", "/x", None, "block"), 3: ("good.example.org", "", None, "allow"),
                      4: ("", "", None, "allow"), 5: ("", "", None, "allow")}
+
+
+def test_rows_without_an_id_are_no_candidates(spark):
+    table = spark.createDataFrame([(None, [9.0]), (100, [1.0]), (1, [2.0])], "vec_id long, embedding array<float>")
+    vectors = whole_vectors(table)
+    assert [r["vec_id"] for r in top_k(vectors, vectors.where("vec_id = 100")).collect()] == [1]
