@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from aerolake.session import scratch_path
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
+def stored(rows: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """The rows, written to the shared folder and read back: later steps neither recompute nor lose them."""
     path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
