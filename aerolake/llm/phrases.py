@@ -78,6 +78,12 @@ def count_words(blocks: DataFrame) -> DataFrame:
         F.sum("w.n").alias("n"))
 
 
+def in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False for keys that are certainly not in a `key_filter`."""
+    prefix = keys >> np.uint64(64 - FILTER_BITS)
+    return (bits[prefix >> np.uint64(5)] >> (prefix & np.uint64(31)).astype(np.uint32)) & np.uint32(1) > 0
+
+
 def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The word ids and numbered words of each block; a 0 stands for the end of a piece, also at the very end."""
     for batch in batches:
@@ -86,7 +92,7 @@ def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.nd
             yield ids.values.to_numpy(), np.append(codes, np.zeros(LONGEST, np.int32))
 
 
-def _filter(keys: DataFrame) -> np.ndarray:
+def key_filter(keys: DataFrame) -> np.ndarray:
     """One bit per prefix of a key: a filter of fixed size, however many phrases are frequent."""
     place = keys.select(F.shiftrightunsigned("key", 64 - FILTER_BITS).alias("place"))
     cells = place.groupBy(F.shiftright("place", 5).alias("cell")).agg(
@@ -96,14 +102,17 @@ def _filter(keys: DataFrame) -> np.ndarray:
     return bits
 
 
-def _extended(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+def extended(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Keys of phrases that gain one word; the order of the words matters."""
     return mix(keys + np.uint64(1)) + words
 
 
-def _candidates(blocks: DataFrame, shorter: DataFrame, size: int) -> DataFrame:
-    """`key` and `words` (ids) of phrases that occur often enough, made of two frequent ones a word apart."""
-    shared = blocks.sparkSession.sparkContext.broadcast(_filter(shorter))
+def repeated_phrases(blocks: DataFrame, shorter: DataFrame, size: int) -> DataFrame:
+    """Phrases that occur often enough, made of two frequent ones a word apart.
+
+    `key` and `words` (ids), `front` (the key without the last word) and `n`. `shorter` has `key` and `words`.
+    """
+    shared = blocks.sparkSession.sparkContext.broadcast(key_filter(shorter))
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
@@ -111,13 +120,12 @@ def _candidates(blocks: DataFrame, shorter: DataFrame, size: int) -> DataFrame:
             words = np.append(np.uint64(0), mix(ids.view(np.uint64)))[codes]
             keys, whole = np.append(0, ids).view(np.uint64)[codes], codes > 0
             for step in range(1, size - 1):
-                keys = _extended(keys[:-1], words[step:])
+                keys = extended(keys[:-1], words[step:])
                 whole = whole[:-1] & (codes[step:] > 0)
-            prefix = keys >> np.uint64(64 - FILTER_BITS)
-            known = whole & ((bits[prefix >> np.uint64(5)] >> (prefix & np.uint64(31)).astype(np.uint32)) & np.uint32(1) > 0)
+            known = whole & in_filter(bits, keys)
             at = np.flatnonzero(known[:-1] & known[1:])
             last = codes[at + size - 1]
-            _, first, n = np.unique(_extended(keys[at], words[at + size - 1]), return_index=True, return_counts=True)
+            _, first, n = np.unique(extended(keys[at], words[at + size - 1]), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys[at[first]].view(np.int64)), pa.array(ids[last[first] - 1]), pa.array(n)],
                 names=["front", "next", "n"])
@@ -126,14 +134,16 @@ def _candidates(blocks: DataFrame, shorter: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             front, last = (batch.column(c).to_numpy().view(np.uint64) for c in ("key", "next"))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_extended(front, mix(last)).view(np.int64)), batch.column("words")], names=["key", "words"])
+                [pa.array(extended(front, mix(last)).view(np.int64)), *(batch.column(c) for c in ("words", "key", "n"))],
+                names=["key", "words", "front", "n"])
 
     often = (
         blocks.select("ids", "codes").mapInArrow(gather, "front long, next long, n long")
         .groupBy(F.col("front").alias("key"), "next").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
     )
-    return often.join(shorter, "key").select("key", "next", F.array_append("words", F.col("next")).alias("words")).mapInArrow(
-        keyed, "key long, words array<long>")
+    return often.join(shorter.select("key", "words"), "key").select(
+        "key", "next", F.array_append("words", F.col("next")).alias("words"), "n").mapInArrow(
+        keyed, "key long, words array<long>, front long, n long")
 
 
 def _count(blocks: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -189,7 +199,7 @@ def frequent_phrases(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     level = single.select(F.col("id").alias("key"), F.array("id").alias("words"))
     candidates = None
     for size in range(2, LONGEST + 1):
-        level = stored(_candidates(blocks, level, size), "candidates")
+        level = stored(repeated_phrases(blocks, level, size), "candidates")
         candidates = level if candidates is None else candidates.unionAll(level)
     counted = stored(_count(blocks, candidates.select("words")), "phrases").withColumn("phrase", F.monotonically_increasing_id())
     spelled = (
