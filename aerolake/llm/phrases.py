@@ -28,7 +28,7 @@ REPORTED = 2000
 TRIE_PHRASES = 250_000
 #: Bits of the filter of frequent words.
 FILTER_BITS = 26
-BLOCK_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 21
 
 _CODES = np.arange(256)
 _LINE_ENDS = (_CODES >= 10) & (_CODES <= 13)
@@ -193,7 +193,7 @@ def _count(blocks: DataFrame, candidates: DataFrame) -> DataFrame:
 def frequent_phrases(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Word totals (`lang`, `total`), and `lang`, `phrase`, `words` (a list) and `n` of all frequent words and phrases."""
     # Few tasks read the blocks, since each task reports a phrase once, however much text it sees.
-    blocks = stored(encoded(texts), "words-of-texts", "zstd").coalesce(2 * texts.sparkSession.sparkContext.defaultParallelism)
+    blocks = stored(encoded(texts), "words-of-texts", "zstd").coalesce(4 * texts.sparkSession.sparkContext.defaultParallelism)
     words = stored(count_words(blocks), "words")
     single = words.where(F.col("n") >= LEAST_COUNT)
     level = single.select(F.col("id").alias("key"), F.array("id").alias("words"))
