@@ -26,6 +26,8 @@ LEAST_COUNT = 100
 REPORTED = 2000
 #: Candidates in one trie; more candidates take more tries, and one more look at the texts each.
 TRIE_PHRASES = 250_000
+#: Phrases whose counts travel together to be summed.
+PART_PHRASES = 512
 #: Bits of the filter of frequent words.
 FILTER_BITS = 26
 BLOCK_CHARS = 1 << 21
@@ -71,11 +73,15 @@ def encoded(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(encode, _BLOCKS)
 
 
-def count_words(blocks: DataFrame) -> DataFrame:
-    """`lang`, `word`, `id` and `n`, for every word."""
-    each = blocks.select(F.explode(F.arrays_zip("langs", "words", "ids", "n")).alias("w"))
-    return each.groupBy(F.col("w.langs").alias("lang"), F.col("w.words").alias("word"), F.col("w.ids").alias("id")).agg(
-        F.sum("w.n").alias("n"))
+def frequent_words(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`lang` and `total` of all words, and `lang`, `word`, `id` and `n` of the frequent ones."""
+    each = blocks.select(F.explode(F.arrays_zip("langs", "words", "ids", "n")).alias("w")).select(
+        F.col("w.langs").alias("lang"), F.col("w.words").alias("word"), F.col("w.ids").alias("id"), F.col("w.n").alias("n"))
+    # Counted by id alone; only the frequent words are spelled out.
+    often = stored(each.groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT), "frequent-ids")
+    spelled = each.select("id", "lang", "word").join(often, "id").groupBy("id", "n").agg(
+        F.min("lang").alias("lang"), F.min("word").alias("word"))
+    return each.groupBy("lang").agg(F.sum("n").alias("total")), stored(spelled, "frequent-words")
 
 
 def in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -146,56 +152,60 @@ def repeated_phrases(blocks: DataFrame, shorter: DataFrame, size: int) -> DataFr
         keyed, "key long, words array<long>, front long, n long")
 
 
+def _count_in_trie(blocks: DataFrame, lists: pa.ListArray) -> DataFrame:
+    """`words` and `n` of the listed phrases, which go into one trie."""
+    lengths = lists.value_lengths().to_numpy()
+    known, codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    phrases = np.zeros((len(lengths), lengths.max()), np.int64)
+    phrases[np.arange(phrases.shape[1]) < lengths[:, None]] = codes + 1
+    trie, states = build(phrases, len(known))
+    shared = blocks.sparkSession.sparkContext.broadcast((known, trie, states, phrases, lengths))
+
+    def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, trie, states, phrases, _ = shared.value
+        totals = np.zeros(len(trie.owner), np.int64)
+        for ids, codes in _read(batches):
+            near = np.minimum(np.searchsorted(known, ids), len(known) - 1)
+            symbols = np.append(0, np.where(known[near] == ids, near + 1, 0))[codes]
+            places = np.flatnonzero(symbols)
+            state = np.zeros(len(places), np.int64)
+            for step in range(phrases.shape[1]):
+                state = trie.step(state, symbols[places + step])
+                places, state = places[state >= 0], state[state >= 0]
+                totals += np.bincount(state, minlength=len(totals))
+        parts = np.array_split(totals[states], len(states) // PART_PHRASES + 1)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(len(parts), dtype=np.int32)), pa.array([p.tobytes() for p in parts], pa.binary())],
+            names=["part", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        known, _, _, phrases, lengths = shared.value
+        counts = sum(np.frombuffer(c.as_py(), np.int64) for c in table["counts"])
+        at = np.array_split(np.arange(len(phrases)), len(phrases) // PART_PHRASES + 1)[table["part"][0].as_py()]
+        cuts = np.append(0, np.cumsum(lengths[at])).astype(np.int32)
+        kept = phrases[at]
+        return pa.table({"words": pa.ListArray.from_arrays(cuts, known[kept[kept > 0] - 1]), "n": counts})
+
+    counted = blocks.select("ids", "codes").mapInArrow(walk, "part int, counts binary")
+    return counted.groupBy("part").applyInArrow(add, "words array<long>, n long")
+
+
 def _count(blocks: DataFrame, candidates: DataFrame) -> DataFrame:
     """`words` and `n` of the candidates that are frequent."""
-    spark = blocks.sparkSession
     tries = candidates.count() // TRIE_PHRASES + 1
     dealt = candidates.withColumn("trie", F.pmod(F.xxhash64(F.col("words")[0]), F.lit(tries)))
-    found = []
+    rows = candidates.select("words", F.lit(0).cast("long").alias("n"))
     for number in range(tries):
         lists = dealt.where(F.col("trie") == number).select("words").toArrow()["words"].combine_chunks()
-        if not len(lists):
-            continue
-        lengths = lists.value_lengths().to_numpy()
-        ids = lists.flatten().to_numpy()
-        known, codes = np.unique(ids, return_inverse=True)
-        phrases = np.zeros((len(lengths), lengths.max()), np.int64)
-        phrases[np.arange(phrases.shape[1]) < lengths[:, None]] = codes + 1
-        trie, states = build(phrases, len(known))
-        shared = spark.sparkContext.broadcast((known, trie, states, phrases, lengths))
-
-        def walk(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            known, trie, states, phrases, lengths = shared.value
-            totals = np.zeros(len(trie.owner), np.int64)
-            for ids, codes in _read(batches):
-                near = np.minimum(np.searchsorted(known, ids), len(known) - 1)
-                symbols = np.append(0, np.where(known[near] == ids, near + 1, 0))[codes]
-                places = np.flatnonzero(symbols)
-                state = np.zeros(len(places), np.int64)
-                for step in range(phrases.shape[1]):
-                    state = trie.step(state, symbols[places + step])
-                    places, state = places[state >= 0], state[state >= 0]
-                    totals += np.bincount(state, minlength=len(totals))
-            counts = totals[states]
-            at = np.flatnonzero(counts)
-            cuts = np.append(0, np.cumsum(lengths[at])).astype(np.int32)
-            kept = phrases[at]
-            yield pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(cuts, known[kept[kept > 0] - 1]), pa.array(counts[at])], names=["words", "n"])
-
-        found.append(blocks.select("ids", "codes").mapInArrow(walk, "words array<long>, n long"))
-    rows = found[0] if found else candidates.select("words", F.lit(0).cast("long").alias("n"))
-    for more in found[1:]:
-        rows = rows.unionAll(more)
-    return rows.groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
+        if len(lists):
+            rows = rows.unionAll(_count_in_trie(blocks, lists))
+    return rows.where(F.col("n") >= LEAST_COUNT)
 
 
 def frequent_phrases(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Word totals (`lang`, `total`), and `lang`, `phrase`, `words` (a list) and `n` of all frequent words and phrases."""
-    # Few tasks read the blocks, since each task reports a phrase once, however much text it sees.
-    blocks = stored(encoded(texts), "words-of-texts", "zstd").coalesce(4 * texts.sparkSession.sparkContext.defaultParallelism)
-    words = stored(count_words(blocks), "words")
-    single = words.where(F.col("n") >= LEAST_COUNT)
+    blocks = stored(encoded(texts), "words-of-texts", "zstd")
+    totals, single = frequent_words(blocks)
     level = single.select(F.col("id").alias("key"), F.array("id").alias("words"))
     candidates = None
     for size in range(2, LONGEST + 1):
@@ -209,7 +219,7 @@ def frequent_phrases(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
         .select("lang", F.col("words.word").alias("words"), "n")
     )
     every = spelled.unionAll(single.select("lang", F.array("word").alias("words"), "n"))
-    return words.groupBy("lang").agg(F.sum("n").alias("total")), every.withColumn("phrase", F.array_join("words", " "))
+    return totals, every.withColumn("phrase", F.array_join("words", " "))
 
 
 def collocations(documents: DataFrame) -> DataFrame:
