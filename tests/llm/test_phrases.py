@@ -36,7 +36,7 @@ def plain(rows):
     return sorted(found)
 
 
-@pytest.mark.parametrize("trie_phrases", [10, 250_000])
+@pytest.mark.parametrize("trie_phrases", [100, 250_000])
 def test_equals_plain_counts(spark, monkeypatch, trie_phrases):
     monkeypatch.setattr(phrases, "TRIE_PHRASES", trie_phrases)
     draw = random.Random(4)
