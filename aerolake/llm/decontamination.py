@@ -1,6 +1,6 @@
 """Benchmark decontamination: shared word triples lead to passages, which are aligned with the test items.
 
-Every triple of words is a seed for the test items that hold it, however common it is. Around each seed the
+Every triple of words, in a row or with a gap, is a seed for the test items that hold it, however common it is. Around each seed the
 document's words are aligned with the whole item by the Smith-Waterman method, so that edited and paraphrased
 copies still score. Passages that hold too few of the item's words to score are left out before.
 """
@@ -31,18 +31,25 @@ _LEAKS = "doc_id long, item_id long, similarity double, first_word long, last_wo
 
 
 def word_grams(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, index of each text's first word, and hash and position of every triple within a text."""
+    """Word hashes, index of each text's first word, and hash and position of every triple within a text.
+
+    Besides three words in a row, words 1, 2 and 4 of four make a triple where that is another one. Both kinds hash
+    alike, so they also meet where a copy has one word more or less. A copy of similar length that scores
+    has some triple in common with its item: with a third of its words changed, any three in a row may be gone.
+    """
     block = HashedText(texts)
     start, end, first = block.words()
     words = block.hashes(start, end)
-    if len(words) < GRAM:
-        return words, first, words[:0], np.zeros(0, dtype=np.int64)
     text_of = np.repeat(np.arange(len(texts)), np.diff(first))
-    grams = words[: len(words) - GRAM + 1].copy()
-    for step in range(1, GRAM):
-        grams = mix(grams) + words[step : len(words) - GRAM + 1 + step]
-    place = np.flatnonzero(text_of[: len(grams)] == text_of[GRAM - 1 :])
-    return words, first, grams[place], place
+    grams, places = [words[:0]], [np.zeros(0, dtype=np.int64)]
+    if len(words) >= GRAM:
+        pairs = mix(mix(words[:-2]) + words[1:-1])
+        places.append(np.flatnonzero(text_of[:-2] == text_of[2:]))
+        grams.append((pairs + words[2:])[places[-1]])
+    if len(words) > GRAM:
+        places.append(np.flatnonzero((text_of[:-3] == text_of[3:]) & (words[2:-1] != words[3:])))
+        grams.append((pairs[:-1] + words[3:])[places[-1]])
+    return words, first, np.concatenate(grams), np.concatenate(places)
 
 
 def align(passages: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,6 +111,39 @@ class ItemIndex:
         found = np.flatnonzero(self.seeds[at] == grams)
         return found, at[found]
 
+    def _ranges(self, first: np.ndarray, at: np.ndarray, seed: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Text, item, and first and last word of the ranges to align, for seeds found at the places `at`.
+
+        Seeds of one copy give nearly the same range: ranges that start within a slack are aligned once. A repetitive
+        text has far more pairs of places than ranges, so the pairs are taken in parts and joined as they come.
+        """
+        ends = np.cumsum(counts)
+        found = [np.zeros(0, dtype=np.int64)] * 5
+        for begin in range(0, int(counts.sum()), PLACES):
+            pair = np.arange(begin, min(begin + PLACES, ends[-1]))
+            hit = np.searchsorted(ends, pair, "right")
+            posting = self.first_place[seed[hit]] + pair - ends[hit] + counts[hit]
+            item, text = self.items[posting], np.searchsorted(first, at[hit], "right") - 1
+            length = np.diff(self.first)[item]
+            slack = length // 4 + 2
+            start = at[hit] - self.offsets[posting]
+            low, high = np.maximum(start - slack, first[text]), np.minimum(start + length + slack, first[text + 1])
+            found = self._joined(*(np.append(x, y) for x, y in zip(found, (text, item, low, low, high), strict=True)))
+        return found[0], found[1], found[2], found[4]
+
+    def _joined(self, text: np.ndarray, item: np.ndarray, low: np.ndarray, latest: np.ndarray, high: np.ndarray) -> list[np.ndarray]:
+        """Ranges of one text and item joined where they start within a slack; `latest` is the last start of a range."""
+        order = np.lexsort((low, item, text))
+        text, item, low, latest, high = (x[order] for x in (text, item, low, latest, high))
+        same = (text[1:] == text[:-1]) & (item[1:] == item[:-1])
+        # A range may start within an earlier, longer one: compare with the latest start so far of its text and item.
+        block = np.append(0, np.cumsum(~same))
+        width = int(latest.max()) + 1
+        reach = np.maximum.accumulate(latest + block * width) - block * width
+        slack = np.diff(self.first)[item] // 4 + 2
+        group = np.flatnonzero(np.append(True, ~same | (low[1:] - reach[:-1] > slack[1:])))
+        return [text[group], item[group], low[group], np.maximum.reduceat(latest, group), np.maximum.reduceat(high, group)]
+
     def copies(self, texts) -> pd.DataFrame:
         """`text`, `item`, `similarity` and first and last word of the best copy of each item in each text."""
         words, first, grams, place = word_grams(texts)
@@ -113,24 +153,10 @@ class ItemIndex:
             half = len(texts) // 2
             later = self.copies(texts[half:])
             return pd.concat([self.copies(texts[:half]), later.assign(text=later["text"] + half)], ignore_index=True)
-        posting = np.repeat(self.first_place[seed] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        at = np.repeat(place[at], counts)
-        item = self.items[posting]
-        text = np.searchsorted(first, at, "right") - 1
-        length = np.diff(self.first)[item]
-        slack = length // 4 + 2
-        low = np.maximum(at - self.offsets[posting] - slack, first[text])
-        high = np.minimum(at - self.offsets[posting] + length + slack, first[text + 1])
-        # Seeds of one copy give nearly the same range: ranges that start within a slack are aligned once.
-        order = np.lexsort((low, item, text))
-        text, item, low, high, slack = (x[order] for x in (text, item, low, high, slack))
-        fresh = np.ones(len(text), dtype=bool)
-        fresh[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (low[1:] - low[:-1] > slack[1:])
-        group = np.flatnonzero(fresh)
+        text, item, low, high = self._ranges(first, place[at], seed, counts)
+        group = np.arange(len(text))
         if not len(group):
             return pd.DataFrame({x: [] for x in ("text", "item", "similarity", "first_word", "last_word")})
-        high = np.maximum.reduceat(high, group)
-        text, item, low = text[group], item[group], low[group]
         score, start, last = (np.zeros(len(group), dtype=np.int64) for _ in range(3))
         size = np.diff(self.first)[item]
         order = np.argsort(high - low)
@@ -144,7 +170,9 @@ class ItemIndex:
                 score[part], last[part] = align(passages, wanted)
                 good = np.flatnonzero(score[part] >= LEAST_SIMILARITY * MATCH * size[part])
                 if len(good):
-                    _, back = align(passages[good, ::-1], wanted[good, ::-1])
+                    # Of several copies the first counts: look back from its end.
+                    upto = np.where(np.arange(passages.shape[1]) <= last[part[good], None], passages[good], np.uint64(1))
+                    _, back = align(upto[:, ::-1], wanted[good, ::-1])
                     start[part[good]] = passages.shape[1] - 1 - back
         found = pd.DataFrame({"text": text, "item": item, "similarity": score / (MATCH * size),
                               "first_word": low - first[text] + start, "last_word": low - first[text] + last})

@@ -1,13 +1,14 @@
 """Operators on pairs and sequences against brute force, on small invented rows."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from aerolake.llm import repeats
-from aerolake.llm.decontamination import find_leaks, without_leaks
+from aerolake.llm.decontamination import ItemIndex, find_leaks, without_leaks
 from aerolake.llm.near_duplicates import near_duplicates, shingle_sets, without_near_duplicates
 from aerolake.llm.nearest import top_k, whole_vectors
 from aerolake.llm.packing import pack_documents, read_ranks
@@ -148,3 +149,42 @@ def test_rows_without_an_id_are_no_candidates(spark):
     table = spark.createDataFrame([(None, [9.0]), (100, [1.0]), (1, [2.0])], "vec_id long, embedding array<float>")
     vectors = whole_vectors(table)
     assert [r["vec_id"] for r in top_k(vectors, vectors.where("vec_id = 100")).collect()] == [1]
+
+
+def plain_similarity(text: list[str], item: list[str]) -> float:
+    """Best local alignment of two word lists, cell by cell, as a share of the item's best possible score."""
+    row, best = [0] * (len(item) + 1), 0
+    for word in text:
+        new = [0]
+        for i, other in enumerate(item):
+            new.append(max(0, row[i] + (2 if word == other else -1), row[i + 1] - 1, new[i] - 1))
+        row, best = new, max(best, *new)
+    return best / (2 * len(item))
+
+
+def test_leaks_equal_aligning_everything(spark):
+    items = [words(i, 32) for i in range(4)]
+    edits = {  # made-up edits of a passage
+        "every third word changed": lambda x: ["other" if i % 3 == 2 else w for i, w in enumerate(x)],
+        "every third word gone": lambda x: [w for i, w in enumerate(x) if i % 3 != 2],
+        "a word more after every two": lambda x: [y for i, w in enumerate(x) for y in ([w, "more"] if i % 2 else [w])],
+        "every second word changed": lambda x: ["other" if i % 2 else w for i, w in enumerate(x)],
+        "the first half": lambda x: x[:16], "fewer than half": lambda x: x[:15],
+        "twice": lambda x: [*x[:20], *words(50, 30), *x]}
+    texts = [words(60 + i, 25) + edit(item) + words(80 + i, 25) for i, item in enumerate(items) for edit in edits.values()]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string"))
+    scores = {(d, i): plain_similarity(text, item) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    expected = {k: v for k, v in scores.items() if v >= 0.5}
+    assert len(expected) >= 4 * 5
+    assert {(r["doc_id"], r["item_id"]): r["similarity"] for r in found.collect()} == pytest.approx(expected)
+
+
+def test_repetitive_texts_need_little_memory():
+    index = ItemIndex.of(np.array([1]), ["a " * 1000])
+    tracemalloc.start()
+    found = index.copies(["a " * 20_000])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[["similarity", "first_word", "last_word"]].values.tolist() == [[1.0, 0, 999]]
+    assert peak < 1 << 30
