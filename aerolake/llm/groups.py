@@ -11,12 +11,23 @@ from pyspark.sql import functions as F
 
 from aerolake.session import scratch_path
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(rows: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
-    """The rows, written to the shared folder and read back: later steps neither recompute nor lose them."""
-    path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """The rows, written to the shared folder and read back: later steps neither recompute nor lose them.
+
+    What was shuffled to make them is not needed any more, and gives its disk space back at once.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, name)
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        rows.write.parquet(path, compression=compression)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
