@@ -12,6 +12,7 @@ travel packed arrays.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.groups import runs
-from aerolake.llm.suffix_array import suffix_array
+from aerolake.llm.suffix_array import suffix_groups
 from aerolake.llm.text import HashedText
 from aerolake.sources.tables import read_table
 
@@ -28,7 +29,7 @@ LENGTH = 50
 ANCHOR = 24
 GROUP_BYTES = 16 << 20
 #: Bytes of fragments that share one suffix array, unless a single anchor has more.
-ARRAY_BYTES = 512
+ARRAY_BYTES = 1 << 20
 
 _ANCHOR_BITS = np.uint64((1 << 48) - 1)
 _ANCHORS = "part long, bucket long, keys binary, several binary"
@@ -59,7 +60,11 @@ class Fragments:
         begin = np.flatnonzero(fresh)
         self.key, self.owner, self.start = key[begin], owner[begin], at[begin]
         self.end = at[np.append(begin[1:], len(at))[: len(begin)] - 1] + LENGTH
-        self.hash = self.block.hashes(self.start, self.end)
+
+    @cached_property
+    def hash(self) -> np.ndarray:
+        """A hash of each run's bytes."""
+        return self.block.hashes(self.start, self.end)
 
 
 def _slices(table: pa.Table, size: int = 1 << 20) -> Iterable[tuple[np.ndarray, Fragments]]:
@@ -77,27 +82,23 @@ def _by_part(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys & _ANCHOR_BITS) % np.uint64(parts)).astype(np.int64)
 
 
-def first_owners(fragments: list[bytes], documents: np.ndarray) -> list[np.ndarray]:
-    """For each 50-byte string of each fragment, the smallest document of any fragment that holds it."""
-    text, starts = bytearray(), []
-    for fragment in fragments:
-        starts.append(len(text))
-        text += fragment + b"\xff"
-    owner = np.full(len(text), -1, dtype=np.int64)
-    for k, (start, fragment) in enumerate(zip(starts, fragments, strict=True)):
-        owner[start : start + len(fragment) - LENGTH + 1] = k
-    order = np.array(suffix_array(text), dtype=np.int64)
-    order = order[owner[order] >= 0]
-    data = np.frombuffer(bytes(text), dtype=np.uint8)
-    strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
-    # Sorted suffixes that begin with the same string are neighbours.
-    fresh = np.ones(len(order), dtype=bool)
-    fresh[1:] = (strings[order[1:]] != strings[order[:-1]]).any(1)
-    begin = np.flatnonzero(fresh)
-    least = np.minimum.reduceat(documents[owner[order]], begin)
-    found = np.zeros(len(text), dtype=np.int64)
-    found[order] = np.repeat(least, np.diff(np.append(begin, len(order))))
-    return [found[start : start + len(f) - LENGTH + 1] for start, f in zip(starts, fragments, strict=True)]
+def first_owners(fragments: list[bytes], documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The smallest document of any fragment that holds each 50-byte string, as runs of strings.
+
+    The number of runs of each fragment, then the length and document of every run.
+    """
+    text = np.frombuffer(b"".join(fragments), dtype=np.uint8)
+    sizes = np.fromiter(map(len, fragments), dtype=np.int64, count=len(fragments))
+    strings = sizes - LENGTH + 1
+    owner = np.repeat(np.arange(len(fragments)), strings)
+    # No string reaches into the next fragment, so they need nothing between them.
+    places = np.arange(len(owner)) + owner * (LENGTH - 1)
+    order, groups = suffix_groups(text, LENGTH, places)
+    begin = np.flatnonzero(np.diff(groups, prepend=0))
+    found = np.empty(len(owner), dtype=np.int64)
+    found[order] = np.repeat(np.minimum.reduceat(documents[owner[order]], begin), np.diff(np.append(begin, len(order))))
+    edge = np.flatnonzero(np.append(True, (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])))
+    return np.bincount(owner[edge], minlength=len(fragments)), np.diff(np.append(edge, len(found))), found[edge]
 
 
 def _packed(**columns) -> pa.RecordBatch:
@@ -184,6 +185,14 @@ def _contents(table: pa.Table, wanted: np.ndarray, parts: int) -> Iterable[pa.Re
                       texts=[zstandard.compress(b"".join(own), 3)])
 
 
+def _whole_anchors(rows: np.ndarray, keys: np.ndarray, sizes: np.ndarray) -> Iterable[np.ndarray]:
+    """The rows in lots of about `ARRAY_BYTES`, cut only between anchors."""
+    block = (np.cumsum(sizes) - sizes) // ARRAY_BYTES
+    begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    cuts = begin[np.flatnonzero(np.diff(block[begin])) + 1]
+    return (lot for lot in np.split(rows, cuts) if len(lot))
+
+
 def _owners(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
     """Tell each document group, for each of its fragments, which document holds which strings first.
 
@@ -202,28 +211,30 @@ def _owners(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         # Fragments alone at their anchor need no comparison: one run with their smallest document.
         begin = np.flatnonzero(np.append(True, keys[distinct][1:] != keys[distinct][:-1]))
         count = np.diff(np.append(begin, len(distinct)))
-        lengths, firsts = [None] * len(distinct), [None] * len(distinct)
-        waiting, size = [], 0
-        for low, n in [*zip(begin[count > 1].tolist(), count[count > 1].tolist(), strict=True), (0, 0)]:
-            if waiting and (size > ARRAY_BYTES or not n):
-                fragments = [data[ends[i] - sizes[i] : ends[i]] for i in distinct[waiting]]
-                for k, owners in zip(waiting, first_owners(fragments, docs[distinct[waiting]]), strict=True):
-                    edge = np.flatnonzero(np.append(True, owners[1:] != owners[:-1]))
-                    lengths[k], firsts[k] = np.diff(np.append(edge, len(owners))), owners[edge]
-                waiting, size = [], 0
-            waiting += range(low, low + n)
-            size += int(sizes[distinct[low : low + n]].sum())
-        for k in np.flatnonzero(np.repeat(count, count) == 1):
-            i = distinct[k : k + 1]
-            lengths[k], firsts[k] = sizes[i] - LENGTH + 1, docs[i]
+        alone = np.repeat(count, count) == 1
+        times = np.ones(len(distinct), dtype=np.int64)
+        single = distinct[alone]
+        lengths, firsts = [sizes[single] - LENGTH + 1], [docs[single]]
+        several = np.flatnonzero(~alone)
+        for some in _whole_anchors(several, keys[distinct[several]], sizes[distinct[several]]):
+            at = distinct[some]
+            fragments = [data[a:b] for a, b in zip((ends[at] - sizes[at]).tolist(), ends[at].tolist(), strict=True)]
+            times[some], length, first = first_owners(fragments, docs[at])
+            lengths.append(length)
+            firsts.append(first)
+        lengths, firsts = np.concatenate(lengths), np.concatenate(firsts)
+        # Where the runs of each fragment begin in these lists.
+        listed = np.concatenate((np.flatnonzero(alone), several))
+        start = np.empty(len(distinct), dtype=np.int64)
+        start[listed] = np.cumsum(times[listed]) - times[listed]
         at = 0
         for bucket, own in zip(table["bucket"].to_pylist(), table["keys"].to_pylist(), strict=True):
             mine = of[at : at + len(own) // 8]
             at += len(mine)
-            times = [len(lengths[k]) for k in mine]
-            yield _packed(bucket=[bucket], hashes=[np.repeat(hashes[distinct[mine]], times).tobytes()],
-                          lengths=[np.concatenate([lengths[k] for k in mine]).tobytes()],
-                          firsts=[np.concatenate([firsts[k] for k in mine]).tobytes()])
+            n = times[mine]
+            run = np.arange(n.sum()) + np.repeat(start[mine] - np.cumsum(n) + n, n)
+            yield _packed(bucket=[bucket], hashes=[np.repeat(hashes[distinct[mine]], n).tobytes()],
+                          lengths=[lengths[run].tobytes()], firsts=[firsts[run].tobytes()])
 
 
 def _strip(table: pa.Table, answers: pa.Table) -> Iterable[pa.RecordBatch]:

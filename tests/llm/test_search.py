@@ -41,6 +41,21 @@ def test_suffix_array_sorts():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_first_owners_of_many_fragments():
+    rng = random.Random(6)
+    passages = ["".join(rng.choices("ab", k=70)).encode() for _ in range(300)]
+    fragments = [rng.choice(passages)[rng.randrange(20) :] for _ in range(20_000)]
+    documents = np.array(rng.choices(range(1000), k=len(fragments)))
+    strings = [[f[i : i + 50] for i in range(len(f) - 49)] for f in fragments]
+    first = {}
+    for own, document in zip(strings, documents.tolist()):
+        for string in own:
+            first[string] = min(document, first.get(string, document))
+    runs, lengths, firsts = repeats.first_owners(fragments, documents)
+    assert np.repeat(firsts, lengths).tolist() == [first[x] for own in strings for x in own]
+    assert runs.sum() == len(lengths) and runs.min() > 0
+
+
 def test_repeats_match_brute_force(docs, monkeypatch):
     monkeypatch.setattr(repeats, "GROUP_BYTES", 50_000)
     texts, seen = {}, {}
