@@ -79,6 +79,16 @@ def _scores(pairs: DataFrame, size: int) -> DataFrame:
     return pairs.mapInArrow(score, _SCORES)
 
 
+def paired(anchors: DataFrame, blocks: DataFrame, n_blocks: int) -> DataFrame:
+    """Every block of anchors beside every block of vectors.
+
+    Spark takes the anchors for as small as their file, though each is repeated for every block, so both sides are
+    shuffled: collected for a broadcast, the copies would outgrow the driver.
+    """
+    every = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")
+    return anchors.select("*", every).join(blocks.hint("merge"), "block")
+
+
 def fill_windows(ordered: Iterable[tuple[tuple[int, int, int, int], None]]) -> Iterator[tuple]:
     """Mined rows from keys (anchor, -score, 0 for a positive or 1 for a negative, id) in ascending order."""
     current, windows = None, []
@@ -117,15 +127,14 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column) -> DataFrame:
     blocks = stored(vector_blocks(rows, size, n_blocks, whole), "vectors")
     anchors = stored(vector_blocks(rows.where(is_anchor), size, n_anchors, whole), "anchors").select(
         F.col("block").alias("anchor_block"), *(F.col(c).alias(f"anchor_{c}") for c in ("ids", "labels", "vectors")))
-    every = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")
 
     nearest = Window.partitionBy("anchor_id").orderBy(F.desc("score"), "vec_id")
     positives = stored(
-        _scores(anchors.select("*", every).join(blocks, "block"), size)
+        _scores(paired(anchors, blocks, n_blocks), size)
         .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= POSITIVES).drop("rank"), "positives")
     per_block = positives.groupBy(F.pmod(F.xxhash64("anchor_id"), F.lit(n_anchors)).cast("int").alias("anchor_block")).agg(
         F.collect_list(F.struct("anchor_id", "score")).alias("positives"))
-    negatives = _scores(anchors.join(per_block, "anchor_block").select("*", every).join(blocks, "block"), size)
+    negatives = _scores(paired(anchors.join(per_block, "anchor_block"), blocks, n_blocks), size)
 
     keyed = positives.withColumn("negative", F.lit(0)).unionAll(negatives.withColumn("negative", F.lit(1)))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))

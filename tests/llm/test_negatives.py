@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolake.llm import negatives
-from aerolake.llm.negatives import fill_windows, hard_negatives
+from aerolake.llm.negatives import fill_windows, hard_negatives, paired
 
 SCHEMA = "vec_id long, label int, embedding array<float>, anchor_id string, block string"
 
@@ -44,6 +44,14 @@ def test_empty_table(spark):
     assert hard_negatives(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_repeated_anchors_are_not_collected_for_a_broadcast(spark, tmp_dir):
+    spark.range(3).selectExpr("id anchor_block").write.parquet(f"{tmp_dir}/anchors")
+    spark.range(4).selectExpr("int(id) block").write.parquet(f"{tmp_dir}/blocks")
+    pairs = paired(spark.read.parquet(f"{tmp_dir}/anchors"), spark.read.parquet(f"{tmp_dir}/blocks"), 4)
+    assert pairs.count() == 12
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_windows_close_when_full_or_out_of_reach():
     keys = [(1, -100, 0, 5), (1, -100, 1, 6), (1, -90, 0, 7), *[(1, -85, 1, i) for i in range(10, 16)], (1, -75, 1, 20), (2, -75, 1, 20)]
     found = list(fill_windows((key, None) for key in keys))
