@@ -39,13 +39,21 @@ def load_order() -> list[schemas.Table]:
     return ordered
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Normally few rows, written first: Spark then knows their size and need not shuffle the table they are joined to."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def one_per_key(df: DataFrame, key: list[str], newest: str | None = None) -> DataFrame:
     """One row of each key: the one with the greatest ``newest``, if given.
 
     Only rows of repeated keys are shuffled whole. Rows without a complete key all
     stay; they miss a required value and are set aside later.
     """
-    repeated = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").dropna(subset=key).drop("_n")
+    repeated = _stored(df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").dropna(subset=key).drop("_n"),
+                       "repeated-keys")
     content = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     order = [content] if newest is None else [F.desc(newest), content]
     several = (df.join(repeated, key, "left_semi")
@@ -66,7 +74,7 @@ def _with_reason(df: DataFrame, table: schemas.Table, kept: Mapping[str, DataFra
         if child != table.name:
             continue
         mark = f"_huerfano_{column}"
-        unknown = quality.orphan_rows(df.select(column).distinct(), column, kept[parent], parent_column)
+        unknown = _stored(quality.orphan_rows(df.select(column).distinct(), column, kept[parent], parent_column), mark)
         df = df.join(unknown.withColumn(mark, F.lit(True)), column, "left")
         breaches.append(F.when(F.col(mark), F.lit(f"huerfano:{column}")))
     return df.select(*table.column_names, F.coalesce(*breaches, F.lit(None).cast("string")).alias("motivo"))

@@ -82,3 +82,15 @@ def test_empty_tables(spark, tmp_dir):
     empty = {n: df.limit(0) for n, df in _sources(spark).items()}
     report = clean.load_clean_lake(spark, empty, tmp_dir).collect()
     assert len(report) == 14 and all(tuple(r)[1:] == (0, 0, 0, 0) for r in report)
+
+
+def test_tables_are_not_shuffled_to_drop_a_few_repeated_keys(spark, tmp_dir):
+    spark.range(50_000).selectExpr("if(id = 7, 8, id) id", "uuid() name").write.parquet(tmp_dir + "/table")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        unique = clean.one_per_key(spark.read.parquet(tmp_dir + "/table"), ["id"])
+        assert unique.count() == 49_999
+        assert "SortMergeJoin" not in unique._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
