@@ -9,7 +9,7 @@ import pytest
 
 from aerolake.llm import phrases
 from aerolake.llm.double_array import build
-from aerolake.llm.phrases import collocations
+from aerolake.llm.phrases import collocations, frequent_words
 
 SCHEMA = "doc_id long, lang string, text string, n string, phrase string"
 
@@ -55,6 +55,16 @@ def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_texts_are_stored_few_blocks_to_a_file(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "BLOCK_CHARS", 100)
+    kept = []
+    monkeypatch.setattr(phrases, "frequent_words", lambda blocks: kept.append(blocks) or frequent_words(blocks))
+    table = spark.createDataFrame([(i, "en", "some words " * 20, "x", "y") for i in range(40)], SCHEMA).coalesce(1)
+    collocations(table)
+    rows = kept[0].groupBy("_metadata.file_path").count().collect()
+    assert sum(r["count"] for r in rows) == 40 and max(r["count"] for r in rows) <= 8
+
+
 def test_trie_leads_to_every_phrase():
     draw = np.random.default_rng(0)
     rows = np.minimum(draw.zipf(1.3, (3000, 4)), 200)
