@@ -20,6 +20,8 @@ from aerolake.llm.text import CHUNK_BYTES, WORD_BYTES, HashedText, keep_rows, mi
 from aerolake.sources.tables import read_table
 
 FEATURES = 1 << 18
+#: Texts whose n-grams are held at once while the model is calibrated.
+CALIBRATION_TEXTS = 64
 GOOD_FROM = 0.7
 
 _BYTES = np.arange(256)
@@ -81,11 +83,11 @@ class QualityModel:
 def fit_quality(sample: pd.DataFrame, share: float, cost: float = 1.0, passes: int = 12, seed: int = 1) -> QualityModel:
     """Train on `text` and `label` rows; `share` is the share of label 1 among all labelled rows.
 
-    A fifth of the rows is kept for calibration.
+    A fifth of the rows is kept for calibration. Of each text only its features stay in memory.
     """
     texts, labels = sample["text"].tolist(), sample["label"].to_numpy(dtype=float)
     training = np.arange(len(texts)) % 5 > 0
-    rows = [ngram_indicators([text])[1] for text in texts]
+    rows = [ngram_indicators([text])[1].astype(np.int32) for text in texts]
     counts = np.ones((2, FEATURES))
     for i in np.flatnonzero(training):
         counts[int(labels[i]), rows[i]] += 1
@@ -93,21 +95,23 @@ def fit_quality(sample: pd.DataFrame, share: float, cost: float = 1.0, passes: i
     ratios = np.log(counts[1] / counts[0])
 
     rng, model = np.random.default_rng(seed), QualityModel(ratios, np.zeros(FEATURES))
-    values = [ratios[row] / max(np.linalg.norm(ratios[row]), 1e-9) for row in rows]
+    norms = [max(np.linalg.norm(ratios[row]), 1e-9) for row in rows]
     side, dual = 2 * labels - 1, np.zeros(len(texts))
-    curve = np.array([1.0 + value @ value for value in values])
+    curve = np.array([1.0 + (value := ratios[row] / norm) @ value for row, norm in zip(rows, norms, strict=True)])
     for _ in range(passes):
         for i in rng.permutation(np.flatnonzero(training)):
-            slope = side[i] * (model.weights[rows[i]] @ values[i] + model.bias) - 1
+            value = ratios[rows[i]] / norms[i]
+            slope = side[i] * (model.weights[rows[i]] @ value + model.bias) - 1
             moved = min(max(dual[i] - slope / curve[i], 0.0), cost)
             if moved != dual[i]:
                 change = (moved - dual[i]) * side[i]
-                model.weights[rows[i]] += change * values[i]
+                model.weights[rows[i]] += change * value
                 model.bias += change
                 dual[i] = moved
     if (~training).any():
         kept = [texts[i] for i in np.flatnonzero(~training)]
-        model.slope, model.intercept = logistic_calibration(model.margins(kept), labels[~training], share)
+        margins = [model.margins(kept[i : i + CALIBRATION_TEXTS]) for i in range(0, len(kept), CALIBRATION_TEXTS)]
+        model.slope, model.intercept = logistic_calibration(np.concatenate(margins), labels[~training], share)
     return model
 
 

@@ -1,6 +1,7 @@
 """Classifiers and language-model scores on small invented texts."""
 
 import re
+import tracemalloc
 from collections import Counter
 from math import log10
 
@@ -43,6 +44,17 @@ def test_quality_keeps_good_rows_with_all_columns(spark):
     assert score_quality(spark.createDataFrame([(None, None, None, None)], DOCS), model).count() == 1
 
 
+def test_quality_is_fitted_in_little_memory():
+    sample = invented(["!!!", "###"], rows=2000)
+    sample["text"] = sample["text"] * 100
+    tracemalloc.start()
+    try:
+        fit_quality(sample, 0.5, passes=1)
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_word_counts_match_brute_force(spark):
     texts = {1: "A b a\tc", 2: None, 3: "b  d É", 4: "a q\x00r", 5: " "}
     out = {3}
