@@ -5,8 +5,8 @@ Spark file readers enforce no key, NOT NULL, length or reference constraint, so
 each audit returns its violations as a DataFrame. Each audit over many tables is
 one union of per-table aggregates: every table is scanned once per audit, with
 only the audited columns read, and aggregation is partial before the shuffle.
-Identical parent-key shuffles (``vuelo.id`` serves four references) are reused
-by the planner within the one plan.
+Identical counts of keys (``vuelo.id`` serves four references and the search for
+duplicates) are shuffled once within the one plan.
 """
 
 from __future__ import annotations
@@ -33,6 +33,15 @@ def _missing(df: DataFrame, name: str) -> Column:
     return c.isNull()
 
 
+def _counted(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows per value of ``columns``, nulls included: ``columns, veces``.
+
+    No filter precedes the count, so a plan that needs the same counts for keys and
+    for references shuffles them once.
+    """
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("veces"))
+
+
 def duplicate_keys(tables: Mapping[str, DataFrame],
                    keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """Key values occurring more than once: ``tabla, clave, veces``.
@@ -43,7 +52,7 @@ def duplicate_keys(tables: Mapping[str, DataFrame],
     frames = []
     for name, key in keys.items():
         clave = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in key])
-        frames.append(tables[name].groupBy(*key).agg(F.count(F.lit(1)).alias("veces"))
+        frames.append(_counted(tables[name], key)
                       .where(F.col("veces") > 1)
                       .select(F.lit(name).alias("tabla"), clave.alias("clave"), "veces"))
     return _union(frames)
@@ -170,17 +179,18 @@ def orphan_references(tables: Mapping[str, DataFrame],
                       references: Sequence[tuple[str, str, str, str]]) -> DataFrame:
     """Orphan counts per reference, zeros included: ``tabla, columna, padre, huerfanos``.
 
-    Child values are counted per distinct value before the anti join, so a
-    value shared by a large share of the rows (a frequent traveller, a large
-    airline) is collapsed map-side instead of skewing the join.
+    Child values are counted per distinct value before the join, so a value shared
+    by a large share of the rows (a frequent traveller, a large airline) is collapsed
+    map-side instead of skewing the join. The join is a full one because any other
+    would filter nulls from the parent's keys, whose counts ``duplicate_keys`` shares.
     """
     frames = []
     for child, column, parent, parent_column in references:
-        values = (tables[child].where(F.col(column).isNotNull())
-                  .groupBy(column).agg(F.count(F.lit(1)).alias("_n")))
-        orphans = orphan_rows(values, column, tables[parent], parent_column)
-        frames.append(orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long")
-                                  .alias("huerfanos"))
+        values = _counted(tables[child], [column]).toDF("_v", "_n")
+        keys = _counted(tables[parent], [parent_column]).toDF("_k", "_found")
+        unknown = F.when(F.col("_v").isNotNull() & F.col("_found").isNull(), F.col("_n"))
+        frames.append(values.join(keys, F.col("_v") == F.col("_k"), "full")
+                      .agg(F.coalesce(F.sum(unknown), F.lit(0)).cast("long").alias("huerfanos"))
                       .select(F.lit(child).alias("tabla"), F.lit(column).alias("columna"),
                               F.lit(parent).alias("padre"), "huerfanos"))
     return _union(frames)

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from aerolake.operators import quality
 from aerolake.plans import audits
 from tests.oracle import assert_same_rows, duck_rows
 
@@ -55,3 +56,21 @@ def test_raw_lake_audit_agrees_with_source_audit_and_finds_bad_text(spark, sf001
                      ("aeronave", "entero", "capacidad"): 1,
                      ("aeronave", "nulo", "placa"): 1,
                      ("aeronave", "clave_duplicada", "placa"): 2}
+
+
+def test_keys_are_shuffled_once_for_duplicates_and_references(spark, tmp_dir):
+    tables = {}
+    for name, keys in (("parent", [1, 1, 2, None]), ("child", [1, 3, 3, 4, None])):
+        spark.createDataFrame([(k,) for k in keys], "id long").write.parquet(f"{tmp_dir}/{name}")
+        tables[name] = spark.read.parquet(f"{tmp_dir}/{name}")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        repeated = quality.duplicate_keys(tables, {"parent": ["id"], "child": ["id"]})
+        orphans = quality.orphan_references(tables, [("child", "id", "parent", "id")])
+        both = repeated.select("tabla", "veces").unionAll(orphans.select("padre", "huerfanos"))
+        assert sorted(map(tuple, both.collect())) == [("child", 2), ("parent", 2), ("parent", 3)]
+        plan = both._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert plan.count("ReusedExchange") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
